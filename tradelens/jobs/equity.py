@@ -275,8 +275,8 @@ WITH e AS (SELECT DISTINCT system_id, seq, Date, equity FROM equity_curve),
 a AS (SELECT system_id,
         arg_min(equity, (Date, seq)) FILTER (WHERE Date IS NOT NULL AND equity IS NOT NULL) AS first_equity,
         arg_max(equity, (Date, seq)) FILTER (WHERE Date IS NOT NULL AND equity IS NOT NULL) AS last_equity,
-        CAST(date_diff('day', min(Date) FILTER (WHERE Date IS NOT NULL AND equity IS NOT NULL),
-                       max(Date) FILTER (WHERE Date IS NOT NULL AND equity IS NOT NULL)) AS BIGINT) AS days
+        CAST(floor(date_diff('microsecond', min(Date) FILTER (WHERE Date IS NOT NULL AND equity IS NOT NULL),
+                       max(Date) FILTER (WHERE Date IS NOT NULL AND equity IS NOT NULL)) / 86400000000) AS BIGINT) AS days
       FROM e GROUP BY system_id)
 SELECT system_id, first_equity, last_equity, days,
   CASE WHEN days > 0 AND first_equity > 0 AND last_equity >= 0

@@ -11,12 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelens.functions.dates import whole_days
 from tradelens.operators import series as S
 
 KEY = ("system_id",)
@@ -223,7 +223,7 @@ def best_fit_channel(series: DataFrame, keys: Sequence[str] = KEY, *, band_pct:
     cutoff = _as_of(as_of)
     first = series.groupBy(*keys).agg(F.min("Date").alias("_d0"))
     x = series.join(first, list(keys), "left").withColumn(
-        "_d", F.timestamp_diff("DAY", F.col("_d0"), F.col("Date")).cast("double"))
+        "_d", whole_days(F.col("_d0"), F.col("Date")).cast("double"))
     fit_row = (F.col("Date") <= cutoff) & (F.col("equity") > 0)
     y = F.when(fit_row, F.log(F.col("equity")))
     xd = F.when(fit_row, F.col("_d"))
@@ -291,8 +291,7 @@ def cagr_equity(eq: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     agg = eq.groupBy(*keys).agg(
         F.min_by(F.when(valid, F.col("equity")), order_key).alias("first_equity"),
         F.max_by(F.when(valid, F.col("equity")), order_key).alias("last_equity"),
-        F.timestamp_diff("DAY", F.min(F.when(valid, F.col("Date"))),
-                        F.max(F.when(valid, F.col("Date")))).alias("days"))
+        whole_days(F.min(F.when(valid, F.col("Date"))), F.max(F.when(valid, F.col("Date")))).alias("days"))
     ratio = F.try_divide(F.col("last_equity"), F.col("first_equity"))
     ok = (F.col("days") > 0) & (F.col("first_equity") > 0) & (F.col("last_equity") >= 0)
     cagr = F.when(ok, F.pow(ratio, F.lit(365.25) / F.col("days")) - 1)
