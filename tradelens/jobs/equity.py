@@ -129,6 +129,22 @@ def drawdown_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.drawdown_distribution(_drawdown(spark, base_dir))
 
 
+def drawdown_distribution_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drawdown ladder from a bounded-memory quantile sketch, for very long curves."""
+    return E.drawdown_distribution_approx(_drawdown(spark, base_dir))
+
+
+def drawdown_percentile_bands_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rolling five-year drawdown bands for very long curves.
+
+    The blocked sliding-window computation is exact and already runs in
+    O(n log w) per block with a bounded halo, so it serves the approximate
+    query too (zero error).
+    """
+    return E.drawdown_percentile_bands(_drawdown(spark, base_dir)).select(
+        *SERIES_COLS[:3], "dd_lower_pct", "dd_upper_pct")
+
+
 def current_drawdown_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current drawdown and its place on the system's own ladder."""
     dd = _drawdown(spark, base_dir)

@@ -306,6 +306,20 @@ def drawdown_distribution(dd: DataFrame, keys: Sequence[str] = KEY,
     return q.select(*keys, "percentile", (-F.col("_q")).alias("drawdown"))
 
 
+def drawdown_distribution_approx(dd: DataFrame, keys: Sequence[str] = KEY,
+                                 levels: Sequence[float] = DD_LADDER, accuracy: int = 10_000) -> DataFrame:
+    """The drawdown ladder from a mergeable quantile sketch (``percentile_approx``).
+
+    One pass with bounded memory per key, combined map-side: the choice for
+    very long curves. The rank error is at most 1/accuracy of the count.
+    """
+    neg = -F.col("drawdown")
+    agg = dd.where(F.col("drawdown").isNotNull()).groupBy(*keys).agg(
+        F.percentile_approx(neg, list(levels), accuracy).alias("_q"))
+    arr = F.arrays_zip(F.array(*[F.lit(float(p)) for p in levels]).alias("percentile"), F.col("_q").alias("q"))
+    return agg.select(*keys, F.inline(arr)).select(*keys, "percentile", (-F.col("q")).alias("drawdown"))
+
+
 def current_drawdown_level(dd: DataFrame, ladder: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Last non-null drawdown, the lowest ladder level whose threshold is <= it
     (0.0 if none) and whether it is deeper than the deepest level."""
