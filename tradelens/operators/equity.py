@@ -206,6 +206,7 @@ def volatility_median(vol: DataFrame, keys: Sequence[str] = KEY, *, min_count: i
     An expanding median needs every earlier value, so it runs per series in
     pandas (a sorted running median) over just the key, position and value.
     """
+    vol = S.reuse(vol)
     slim = vol.select(*keys, S.POS, "vol_200")
     schema = T.StructType([f for f in slim.schema.fields] + [T.StructField("vol_median", T.DoubleType())])
     med = slim.groupBy(*keys).applyInPandas(_expanding_median(min_count), schema)
@@ -221,9 +222,10 @@ def best_fit_channel(series: DataFrame, keys: Sequence[str] = KEY, *, band_pct:
     the intercept: exp(a·(1 ± band_pct/1000) + b·d).
     """
     cutoff = _as_of(as_of)
+    series = S.reuse(series)
     first = series.groupBy(*keys).agg(F.min("Date").alias("_d0"))
-    x = series.join(first, list(keys), "left").withColumn(
-        "_d", whole_days(F.col("_d0"), F.col("Date")).cast("double"))
+    x = S.reuse(series.join(first, list(keys), "left").withColumn(
+        "_d", whole_days(F.col("_d0"), F.col("Date")).cast("double")))
     fit_row = (F.col("Date") <= cutoff) & (F.col("equity") > 0)
     y = F.when(fit_row, F.log(F.col("equity")))
     xd = F.when(fit_row, F.col("_d"))

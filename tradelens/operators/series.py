@@ -21,11 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from tradelens.session import ensure_checkpoint_dir
+
 DEFAULT_BLOCK_ROWS = 1 << 17
 POS = "pos"
 BLK = "_blk"
@@ -49,14 +50,12 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
     the same key in earlier partitions.
     """
     n = chunks or _shuffle_partitions(df)
-    # The chunk tags come from one range partitioner; persisting pins it, so the
-    # count table and the rows agree (a second exchange would sample anew).
-    # Recomputing a lost partition replays the same partitioner and sort.
-    ordered = (df.repartitionByRange(n, *_cols(keys), *order)
-               .sortWithinPartitions(*_cols(keys), *order)
-               .withColumn("_chunk", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    # The chunk tags come from one range partitioner; storing the tagged rows
+    # pins them, so the count table and the rows agree (a second exchange
+    # would sample its own ranges).
+    ordered = reuse(df.repartitionByRange(n, *_cols(keys), *order)
+                    .sortWithinPartitions(*_cols(keys), *order)
+                    .withColumns({"_chunk": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
     stats = ordered.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_cnt"),
                                                  F.min("_mid").alias("_mid0"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,6 +65,15 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
             .drop("_chunk", "_mid", "_off", "_mid0"))
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise a frame that two branches of one plan read (a row table and
+    its own aggregate) with a reliable checkpoint in the session's shared
+    checkpoint folder: it is computed once, and later steps plan against the
+    stored rows instead of a lineage that would double with every step."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def block_of(pos_col: Column, block_rows: int) -> Column:
     return F.floor((pos_col - 1) / F.lit(block_rows)).cast("long")
 
@@ -76,14 +84,6 @@ def with_block(df: DataFrame, block_rows: int, pos: str = POS) -> DataFrame:
 
 # --- running aggregates -----------------------------------------------------
 
-_COMBINE = {
-    "sum": (F.sum, lambda carry, local: F.coalesce(carry, F.lit(0)) + local),
-    "count": (F.sum, lambda carry, local: F.coalesce(carry, F.lit(0)) + local),
-    "max": (F.max, lambda carry, local: F.greatest(carry, local)),
-    "min": (F.min, lambda carry, local: F.least(carry, local)),
-}
-
-
 def running(df: DataFrame, keys: Sequence[str], specs: dict[str, tuple[str, Column]], *,
             block_rows: int = DEFAULT_BLOCK_ROWS, pos: str = POS) -> DataFrame:
     """Add running aggregates from the first row of the series to this one.
@@ -111,7 +111,10 @@ def running(df: DataFrame, keys: Sequence[str], specs: dict[str, tuple[str, Colu
             block_aggs.append(agg_fn(col).alias(f"_b_{name}"))
         out = out.withColumn(f"_l_{name}", local)
 
-    blocks = blocked.groupBy(*keys, BLK).agg(*block_aggs)
+    # Block totals come from the windowed rows, which are already partitioned
+    # by (keys, block), so they need no second exchange of the data.
+    out = reuse(out)
+    blocks = out.groupBy(*keys, BLK).agg(*block_aggs)
     prior = Window.partitionBy(*keys).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
     carries = []
     for name, (kind, _) in specs.items():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,27 @@ def build_session(master: str | None = None, app_name: str = "tradelens",
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    A cluster names a shared folder there. Only a local-mode session without
+    one gets a fresh folder of its own under the system temp directory.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return configured
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="tradelens-checkpoints-")
+        sc.setCheckpointDir(folder)
+        return folder
+    raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
