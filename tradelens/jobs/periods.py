@@ -114,8 +114,8 @@ JOIN regimes r ON t.DateIn >= r.period_start AND t.DateOut <= r.period_end
 
 REGIME_EQUITY_RETURN_SQL = """
 WITH e AS (SELECT DISTINCT system_id, seq, Date, equity FROM equity_curve),
-a AS (SELECT e.system_id, r.regime, count(*) AS n, arg_min(e.equity, (e.Date, e.seq)) AS f,
-        arg_max(e.equity, (e.Date, e.seq)) AS l
+a AS (SELECT e.system_id, r.regime, count(*) AS n, arg_min_null(e.equity, (e.Date, e.seq)) AS f,
+        arg_max_null(e.equity, (e.Date, e.seq)) AS l
       FROM e JOIN regimes r ON e.Date >= r.period_start AND e.Date <= r.period_end GROUP BY ALL)
 SELECT k.system_id, r.regime, CAST(coalesce(a.n, 0) AS BIGINT) AS n_rows,
   CASE WHEN a.n >= 2 AND a.f <> 0 THEN a.l / a.f - 1 END AS net_return

@@ -6,14 +6,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions import distributions as D
 from tradelens.operators import series as S
 
 KEY = ("system_id",)
-R = F.col("PctGain")
+RETURN_COL = "PctGain"
+
+
+def _r() -> Column:
+    """The return column."""
+    return F.col(RETURN_COL)
+
+
 HIST_BINS = 80
 KDE_POINTS = 200
 
@@ -22,9 +29,9 @@ def return_view_range(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame
     """p1 and p99 widened by 10% of their magnitude, and the count of returns outside."""
     q = S.quantile_columns(trades, keys, "PctGain", {"p1": 0.01, "p99": 0.99})
     q = q.withColumns({"lo": F.col("p1") - 0.1 * F.abs("p1"), "hi": F.col("p99") + 0.1 * F.abs("p99")})
-    rets = trades.where(R.isNotNull()).select(*keys, "PctGain")
+    rets = trades.where(_r().isNotNull()).select(*keys, "PctGain")
     outside = rets.join(q.select(*keys, "lo", "hi"), list(keys)).groupBy(*keys).agg(
-        F.count_if((R < F.col("lo")) | (R > F.col("hi"))).alias("n_outside"))
+        F.count_if((_r() < F.col("lo")) | (_r() > F.col("hi"))).alias("n_outside"))
     return q.join(outside, list(keys), "left").select(*keys, "p1", "p99", "lo", "hi", "n_outside")
 
 
@@ -34,10 +41,10 @@ def return_histogram(trades: DataFrame, keys: Sequence[str] = KEY, bins: int = H
     The last bin also holds the maximum. A constant sample gives one bin with
     a null density.
     """
-    rets = trades.where(R.isNotNull()).select(*keys, "PctGain")
-    stats = rets.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(R).alias("_lo"), F.max(R).alias("_hi"))
+    rets = trades.where(_r().isNotNull()).select(*keys, "PctGain")
+    stats = rets.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(_r()).alias("_lo"), F.max(_r()).alias("_hi"))
     stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    b = F.least(F.floor((R - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(bins))
+    b = F.least(F.floor((_r() - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(bins))
     counts = (rets.join(stats.select(*keys, "_lo", "_w"), list(keys))
               .withColumn("bin", F.when(F.col("_w") > 0, b).otherwise(F.lit(1)))
               .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count")))
@@ -59,15 +66,15 @@ def return_kde(trades: DataFrame, keys: Sequence[str] = KEY, points: int = KDE_P
     return contributes to every grid point, and the per-point sums are combined
     map-side, so one large system is spread over many tasks.
     """
-    rets = trades.where(R.isNotNull()).select(*keys, "PctGain")
-    stats = rets.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(R).alias("_s"))
+    rets = trades.where(_r().isNotNull()).select(*keys, "PctGain")
+    stats = rets.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(_r()).alias("_s"))
     rng = return_view_range(trades, keys).select(*keys, "lo", "hi")
     par = (stats.where((F.col("_n") > 2) & (F.col("_s") > 0)).join(rng, list(keys))
            .withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2))))
     grid = par.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn(
         "x", F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / (points - 1))
     contrib = rets.join(grid.select(*keys, "j", "x", "_h"), list(keys))
-    u = (F.col("x") - R) / F.col("_h")
+    u = (F.col("x") - _r()) / F.col("_h")
     sums = contrib.groupBy(*keys, "j").agg(F.sum(F.exp(-u * u / 2)).alias("_k"))
     out = grid.join(sums, [*keys, "j"])
     return out.select(*keys, F.col("j").cast("int"), "x",
@@ -79,7 +86,7 @@ def box_plot_stats(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     system has no Profit)."""
     has = trades.groupBy(*keys).agg(F.max(F.col("Profit").isNotNull()).alias("_has"))
     v = trades.join(has, list(keys)).select(
-        *keys, F.when(F.col("_has"), F.col("Profit")).otherwise(R).alias("_v"),
+        *keys, F.when(F.col("_has"), F.col("Profit")).otherwise(_r()).alias("_v"),
         F.when(F.col("_has"), F.lit("Profit")).otherwise(F.lit("PctGain")).alias("value_col"))
     q = S.quantile_columns(v, keys, "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
@@ -97,11 +104,11 @@ def box_plot_stats(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
 def qq_points(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """The i-th smallest return against the normal quantile of
     0.01 + 0.98·(i - 1)/(n - 1), with the line mean + σ_pop × quantile."""
-    rets = trades.where(R.isNotNull()).select(*keys, "seq", "PctGain")
-    stats = rets.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.avg(R).alias("_m"),
-                                    F.stddev_pop(R).alias("_sd"))
-    ranked = S.number_rows(rets, keys, [R.asc(), F.col("seq").asc()], pos="i")
+    rets = trades.where(_r().isNotNull()).select(*keys, "seq", "PctGain")
+    stats = rets.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.avg(_r()).alias("_m"),
+                                    F.stddev_pop(_r()).alias("_sd"))
+    ranked = S.number_rows(rets, keys, [_r().asc(), F.col("seq").asc()], pos="i")
     j = ranked.join(stats.where(F.col("_n") >= 2), list(keys))
     theo = D.normal_ppf(0.01 + 0.98 * (F.col("i") - 1) / (F.col("_n") - 1))
-    return j.select(*keys, F.col("i").cast("long"), theo.alias("theoretical"), R.alias("sample"),
+    return j.select(*keys, F.col("i").cast("long"), theo.alias("theoretical"), _r().alias("sample"),
                     (F.col("_m") + F.col("_sd") * theo).alias("line"))

@@ -17,14 +17,21 @@ from tradelens.operators import series as S
 from tradelens.operators.trades import trade_positions
 
 KEY = ("system_id",)
-R = F.col("PctGain")
+RETURN_COL = "PctGain"
+
+
+def _r() -> Column:
+    """The return column."""
+    return F.col(RETURN_COL)
+
+
 WILCOXON_EXACT_MAX = 50
 WILCOXON_ENUM_MAX = 13
 ACF_LAGS = (1, 2, 5)
 
 
 def returns_only(trades: DataFrame) -> DataFrame:
-    return trades.where(R.isNotNull())
+    return trades.where(_r().isNotNull())
 
 
 # --- t-test --------------------------------------------------------------------
@@ -45,7 +52,7 @@ def t_columns(n: Column, mean: Column, std: Column) -> tuple[Column, Column]:
 
 
 def t_test(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    agg = trades.groupBy(*keys).agg(F.count(R).alias("n"), F.avg(R).alias("_m"), F.stddev_samp(R).alias("_s"))
+    agg = trades.groupBy(*keys).agg(F.count(_r()).alias("n"), F.avg(_r()).alias("_m"), F.stddev_samp(_r()).alias("_s"))
     t, p = t_columns(F.col("n"), F.col("_m"), F.col("_s"))
     return agg.select(*keys, "n", t.alias("t_stat"), p.alias("t_pval"))
 
@@ -58,7 +65,7 @@ def binom_p(n: Column, k: Column) -> Column:
 
 
 def binomial_test(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    agg = trades.groupBy(*keys).agg(F.count(R).alias("n"), F.count_if(R > 0).alias("k"))
+    agg = trades.groupBy(*keys).agg(F.count(_r()).alias("n"), F.count_if(_r() > 0).alias("k"))
     return agg.select(*keys, "n", "k", binom_p(F.col("n"), F.col("k")).alias("binom_pval"))
 
 
@@ -70,7 +77,7 @@ def jb_columns(n: Column, skew: Column, kurt: Column) -> tuple[Column, Column]:
 
 
 def jarque_bera(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    agg = trades.groupBy(*keys).agg(F.count(R).alias("n"), F.skewness(R).alias("_s"), F.kurtosis(R).alias("_k"))
+    agg = trades.groupBy(*keys).agg(F.count(_r()).alias("n"), F.skewness(_r()).alias("_s"), F.kurtosis(_r()).alias("_k"))
     jb, p = jb_columns(F.col("n"), F.col("_s"), F.col("_k"))
     return agg.select(*keys, "n", jb.alias("jb_stat"), p.alias("jb_pval"))
 
@@ -91,7 +98,7 @@ def runs_test(trades: DataFrame, keys: Sequence[str] = KEY, *,
     """Wald-Wolfowitz runs test on the win/loss sequence."""
     lagged = lagged if lagged is not None else _lagged_returns(trades, keys, block_rows)
     change = (F.col("_lag1").isNotNull() & ((F.col("PctGain") > 0) != (F.col("_lag1") > 0))).cast("long")
-    agg = lagged.groupBy(*keys).agg(F.count(R).alias("n"), F.count_if(R > 0).alias("_n1"),
+    agg = lagged.groupBy(*keys).agg(F.count(_r()).alias("n"), F.count_if(_r() > 0).alias("_n1"),
                                     F.sum(change).alias("_changes"))
     return agg.select(*keys, *runs_columns(F.col("n"), F.col("_n1"), F.col("_changes")))
 
@@ -112,9 +119,9 @@ def autocorrelation(trades: DataFrame, keys: Sequence[str] = KEY, *,
                     block_rows: int = S.DEFAULT_BLOCK_ROWS, lagged: DataFrame | None = None) -> DataFrame:
     """acf at lags 1, 2, 5 with the whole-sample mean and denominator."""
     lagged = lagged if lagged is not None else _lagged_returns(trades, keys, block_rows)
-    means = lagged.groupBy(*keys).agg(F.avg(R).alias("_m"), F.count(R).alias("_n"))
+    means = lagged.groupBy(*keys).agg(F.avg(_r()).alias("_m"), F.count(_r()).alias("_n"))
     x = lagged.join(means, list(keys))
-    c = R - F.col("_m")
+    c = _r() - F.col("_m")
     aggs = [F.sum(c * c).alias("_den"), F.first("_n").alias("_n")]
     for k in ACF_LAGS:
         aggs.append(F.sum(c * (F.col(f"_lag{k}") - F.col("_m"))).alias(f"_num{k}"))
@@ -145,7 +152,7 @@ def wilcoxon_test(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     The p-value is exact for m <= 50 without ties, enumerated over all sign
     assignments for m <= 13 with ties, otherwise normal with tie correction.
     """
-    nz = returns_only(trades).where(R != 0).select(*keys, "seq", F.abs(R).alias("_a"), (R > 0).alias("_pos"))
+    nz = returns_only(trades).where(_r() != 0).select(*keys, "seq", F.abs(_r()).alias("_a"), (_r() > 0).alias("_pos"))
     ranked = S.number_rows(nz, keys, [F.col("_a").asc(), F.col("seq").asc()])
     ties = ranked.groupBy(*keys, "_a").agg(
         F.count(F.lit(1)).alias("_t"), F.avg(S.POS).alias("_rank"), F.count_if("_pos").alias("_npos"))
@@ -253,7 +260,7 @@ def bootstrap_mean_ci(trades: DataFrame, keys: Sequence[str] = KEY, *, n_iter: i
     lo, hi = (1 - ci) / 2, 1 - (1 - ci) / 2
     qs = S.quantile_columns(reps, keys, "_mean", {"ci_lower": lo, "ci_upper": hi})
     means = reps.groupBy(*keys).agg(F.avg("_mean").alias("bootstrap_mean"))
-    n_all = trades.groupBy(*keys).agg(F.count(R).alias("n"))
+    n_all = trades.groupBy(*keys).agg(F.count(_r()).alias("n"))
     out = n_all.join(means, list(keys), "left").join(qs, list(keys), "left")
     n = F.col("n")
     return out.select(*keys, "n", *[F.when(n > 0, F.col(c)).alias(c)

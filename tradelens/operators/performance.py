@@ -18,7 +18,12 @@ from tradelens.operators.trades import STARTING_EQUITY
 
 KEY = ("system_id",)
 DAYS_PER_YEAR = 365.25
-R = F.col("PctGain")
+RETURN_COL = "PctGain"
+
+
+def _r() -> Column:
+    """The return column."""
+    return F.col(RETURN_COL)
 
 
 def profit_factor_expr(gross_profit: Column, gross_loss: Column) -> Column:
@@ -26,7 +31,8 @@ def profit_factor_expr(gross_profit: Column, gross_loss: Column) -> Column:
     return F.when(gross_loss == 0, F.lit(float("inf"))).otherwise(gross_profit / gross_loss)
 
 
-def gross_aggs(r: Column = R) -> list[Column]:
+def gross_aggs(r: Column | None = None) -> list[Column]:
+    r = _r() if r is None else r
     return [F.coalesce(F.sum(F.when(r > 0, r)), F.lit(0.0)).alias("gross_profit"),
             F.abs(F.coalesce(F.sum(F.when(r <= 0, r)), F.lit(0.0))).alias("gross_loss")]
 
@@ -54,7 +60,7 @@ def trades_per_year(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
 
 def annualized_trade_return(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Mean return × trades per year."""
-    agg = trades.groupBy(*keys).agg(*span_aggs(), F.avg(R).alias("_mean"))
+    agg = trades.groupBy(*keys).agg(*span_aggs(), F.avg(_r()).alias("_mean"))
     tpy = trades_per_year_expr(F.col("n_rows"), F.col("days"))
     return agg.select(*keys, tpy.alias("trades_per_year"), (F.col("_mean") * tpy).alias("ann_return"))
 
@@ -66,8 +72,8 @@ def sharpe_expr(mean: Column, std: Column, n: Column, tpy: Column) -> Column:
 
 def sharpe_ratio(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Annualised Sharpe ratio (risk-free rate 0) using each key's trades per year."""
-    agg = trades.groupBy(*keys).agg(*span_aggs(), F.avg(R).alias("_mean"),
-                                    F.stddev_samp(R).alias("_std"), F.count(R).alias("_n"))
+    agg = trades.groupBy(*keys).agg(*span_aggs(), F.avg(_r()).alias("_mean"),
+                                    F.stddev_samp(_r()).alias("_std"), F.count(_r()).alias("_n"))
     tpy = trades_per_year_expr(F.col("n_rows"), F.col("days"))
     return agg.select(*keys, tpy.alias("trades_per_year"),
                       sharpe_expr(F.col("_mean"), F.col("_std"), F.col("_n"), tpy).alias("sharpe"))
@@ -94,13 +100,13 @@ def summary_metrics(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     exact order statistic computed by position, not by one task's buffer.
     """
     agg = trades.groupBy(*keys).agg(
-        F.count(R).alias("n_trades"),
-        F.count_if(R > 0).alias("_wins"),
-        F.avg(R).alias("mean_return"),
-        F.stddev_samp(R).alias("std_return"),
+        F.count(_r()).alias("n_trades"),
+        F.count_if(_r() > 0).alias("_wins"),
+        F.avg(_r()).alias("mean_return"),
+        F.stddev_samp(_r()).alias("std_return"),
         *gross_aggs(),
-        F.skewness(R).alias("skewness"),
-        F.kurtosis(R).alias("kurtosis"))
+        F.skewness(_r()).alias("skewness"),
+        F.kurtosis(_r()).alias("kurtosis"))
     med = S.quantile_columns(trades, keys, "PctGain", {"median_return": 0.5})
     n = F.col("n_trades")
     return (agg.join(med, list(keys), "left").select(

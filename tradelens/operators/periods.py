@@ -14,7 +14,14 @@ from tradelens.operators import series as S
 from tradelens.operators import trades as T
 
 KEY = ("system_id",)
-R = F.col("PctGain")
+RETURN_COL = "PctGain"
+
+
+def _r() -> Column:
+    """The return column."""
+    return F.col(RETURN_COL)
+
+
 # A dimension table is broadcast only below this many rows (checked by a count).
 BROADCAST_MAX_ROWS = 100_000
 
@@ -88,9 +95,9 @@ def regime_performance(trades: DataFrame, equity: DataFrame, regimes: DataFrame,
     """Per key with trades and every regime: trade count, return, win rate, profit factor."""
     pres = T.column_presence(trades, keys)
     inside = regime_trades(trades, regimes).join(pres, list(keys))
-    port = F.when(F.col("has_fraction"), R * F.col("Fraction")).otherwise(R)
+    port = F.when(F.col("has_fraction"), _r() * F.col("Fraction")).otherwise(_r())
     agg = inside.groupBy(*keys, "regime").agg(
-        F.count(F.lit(1)).alias("n_trades"), F.count_if(R > 0).alias("_wins"),
+        F.count(F.lit(1)).alias("n_trades"), F.count_if(_r() > 0).alias("_wins"),
         F.coalesce(F.sum(port), F.lit(0.0)).alias("_sum"), *P.gross_aggs())
     eq_ret = regime_equity_return(equity, regimes, keys).select(*keys, "regime", F.col("net_return").alias("_eq_ret"))
     has_eq = equity.select(*keys).distinct().withColumn("_has_eq", F.lit(True))
@@ -125,7 +132,7 @@ def annual_returns_equity(equity: DataFrame, trades: DataFrame, keys: Sequence[s
     years = valued.groupBy(*keys, F.year("Date").alias("year")).agg(
         F.min_by("equity", order).alias("_first"), F.max_by("equity", order).alias("_last"))
     tr_year = trades.where(F.col("DateOut").isNotNull()).groupBy(*keys, F.year("DateOut").alias("year")).agg(
-        F.count(R).alias("_n"), F.coalesce(F.sum("Profit"), F.lit(0.0)).alias("_profit"))
+        F.count(_r()).alias("_n"), F.coalesce(F.sum("Profit"), F.lit(0.0)).alias("_profit"))
     pres = T.column_presence(trades, keys).select(*keys, "has_profit")
     out = years.join(tr_year, [*keys, "year"], "left").join(pres, list(keys), "left")
     net_return = F.try_divide(F.col("_last"), F.col("_first")) - 1
@@ -141,9 +148,9 @@ def annual_returns_trades(trades: DataFrame, keys: Sequence[str] = KEY) -> DataF
     """Per key and exit year, from trades alone: summed (not compounded) returns."""
     pres = T.column_presence(trades, keys)
     x = trades.where(F.col("DateOut").isNotNull()).join(pres, list(keys))
-    port = F.when(F.col("has_fraction"), R * F.col("Fraction")).otherwise(R)
+    port = F.when(F.col("has_fraction"), _r() * F.col("Fraction")).otherwise(_r())
     agg = x.groupBy(*keys, F.year("DateOut").alias("year"), "has_profit").agg(
-        F.coalesce(F.sum(port), F.lit(0.0)).alias("net_return"), F.count(R).alias("n_trades"),
+        F.coalesce(F.sum(port), F.lit(0.0)).alias("net_return"), F.count(_r()).alias("n_trades"),
         F.coalesce(F.sum("Profit"), F.lit(0.0)).alias("_profit"))
     yearly = agg.select(*keys, F.col("year").cast("int"), "net_return", F.col("n_trades").cast("long"),
                         F.when(F.col("has_profit"), F.col("_profit")).otherwise(F.col("net_return")).alias("net_profit"))
@@ -205,8 +212,8 @@ def equity_dip_analysis(flagged: DataFrame, keys: Sequence[str] = KEY) -> DataFr
     profit factor and mean MAE of the trades on that side."""
     aggs = []
     for side, cond in (("in_drawdown", F.col("in_drawdown")), ("at_peak", ~F.col("in_drawdown"))):
-        r = F.when(cond, R)
-        aggs += [F.count_if(cond).alias(f"{side}__n"), F.count_if(cond & (R > 0)).alias(f"{side}__w"),
+        r = F.when(cond, _r())
+        aggs += [F.count_if(cond).alias(f"{side}__n"), F.count_if(cond & (_r() > 0)).alias(f"{side}__w"),
                  F.avg(r).alias(f"{side}__avg"),
                  F.coalesce(F.sum(F.when(r > 0, r)), F.lit(0.0)).alias(f"{side}__gp"),
                  F.abs(F.coalesce(F.sum(F.when(r <= 0, r)), F.lit(0.0))).alias(f"{side}__gl"),

@@ -24,8 +24,9 @@ def trade_positions(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     return S.number_rows(trades, keys, [F.col("seq").asc()])
 
 
-def win_flag(r: Column = F.col("PctGain")) -> Column:
+def win_flag(r: Column | None = None) -> Column:
     """1 for a positive return; 0 for zero, negative or null."""
+    r = F.col("PctGain") if r is None else r
     return F.when(r > 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 

@@ -9,13 +9,20 @@ rows into a summary table partitioned by system_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelens.streaming.common import read_or_empty, upsert_partitions
 
-R = F.col("PctGain")
+RETURN_COL = "PctGain"
+
+
+def _r() -> Column:
+    """The return column."""
+    return F.col(RETURN_COL)
+
+
 SUMMARY_DDL = ("system_id bigint, n_trades bigint, n_returns bigint, win_rate double, gross_profit double, "
                "gross_loss double, profit_factor double, net_profit double, last_exit timestamp_ntz")
 
@@ -23,10 +30,10 @@ SUMMARY_DDL = ("system_id bigint, n_trades bigint, n_returns bigint, win_rate do
 def trade_totals(trades: DataFrame) -> DataFrame:
     """The totals as a (streaming or batch) aggregate of distinct trade rows."""
     agg = trades.dropDuplicates(["system_id", "seq"]).groupBy("system_id").agg(
-        F.count(F.lit(1)).alias("n_trades"), F.count(R).alias("n_returns"),
-        F.count_if(R > 0).alias("_wins"),
-        F.coalesce(F.sum(F.when(R > 0, R)), F.lit(0.0)).alias("gross_profit"),
-        F.abs(F.coalesce(F.sum(F.when(R <= 0, R)), F.lit(0.0))).alias("gross_loss"),
+        F.count(F.lit(1)).alias("n_trades"), F.count(_r()).alias("n_returns"),
+        F.count_if(_r() > 0).alias("_wins"),
+        F.coalesce(F.sum(F.when(_r() > 0, _r())), F.lit(0.0)).alias("gross_profit"),
+        F.abs(F.coalesce(F.sum(F.when(_r() <= 0, _r())), F.lit(0.0))).alias("gross_loss"),
         F.sum("Profit").alias("net_profit"), F.max("DateOut").alias("last_exit"))
     pf = F.when(F.col("gross_loss") == 0, F.lit(float("inf"))).otherwise(F.col("gross_profit") / F.col("gross_loss"))
     return agg.select("system_id", "n_trades", "n_returns",
