@@ -18,7 +18,12 @@ _BETA = "org.apache.commons.math3.special.Beta"
 
 
 def _call(cls: str, method: str, *args: Column) -> Column:
-    return F.reflect(F.lit(cls), F.lit(method), *[a.cast("double") for a in args]).cast("double")
+    """A static double function of Commons Math; null when an argument is null."""
+    present = F.lit(True)
+    for a in args:
+        present = present & a.isNotNull()
+    call = F.reflect(F.lit(cls), F.lit(method), *[a.cast("double") for a in args]).cast("double")
+    return F.when(present, call)
 
 
 def erfc(x: Column) -> Column:
