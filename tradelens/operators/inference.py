@@ -197,24 +197,27 @@ def wilcoxon_test(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
 # --- bootstrap -------------------------------------------------------------------------
 
 BOOTSTRAP_BLOCK_ROWS = 1 << 16
+REPLICATES_PER_TASK = 1000
 
 
-def _resample_block(n_iter: int, seed: int, block_rows: int):
-    """Partial resample sums of one block of a series' returns, for every replicate."""
+def _resample_block(seed: int, block_rows: int):
+    """Partial resample sums of one block of a series' returns for one chunk of replicates."""
     def fn(pdf):
         import numpy as np
         import pandas as pd
         key = int(pdf["_key_hash"].iloc[0])
         blk = int(pdf["_blk"].iloc[0])
+        b_lo, b_hi = int(pdf["_b_lo"].iloc[0]), int(pdf["_b_hi"].iloc[0])
         n_total = int(pdf["_n"].iloc[0])
         r = pdf.sort_values("pos", kind="mergesort")["PctGain"].to_numpy(dtype="float64")
         k = len(r)
-        rng = np.random.Generator(np.random.PCG64([seed, key & 0xFFFFFFFFFFFF, blk]))
-        sums = np.empty(n_iter)
-        weights = np.empty(n_iter)
-        step = max(1, min(n_iter, 4_000_000 // max(k, 1)))
-        for b0 in range(0, n_iter, step):
-            b1 = min(n_iter, b0 + step)
+        rng = np.random.Generator(np.random.PCG64([seed, key & 0xFFFFFFFFFFFF, blk, b_lo]))
+        count = b_hi - b_lo
+        sums = np.empty(count)
+        weights = np.empty(count)
+        step = max(1, min(count, 4_000_000 // max(k, 1)))
+        for b0 in range(0, count, step):
+            b1 = min(count, b0 + step)
             if n_total <= block_rows:
                 # The whole series is here: draw n indices with replacement.
                 idx = rng.integers(0, k, size=(b1 - b0, k))
@@ -225,7 +228,7 @@ def _resample_block(n_iter: int, seed: int, block_rows: int):
                 w = rng.poisson(1.0, size=(b1 - b0, k))
                 sums[b0:b1] = w @ r
                 weights[b0:b1] = w.sum(axis=1)
-        out = pd.DataFrame({"_b": np.arange(n_iter, dtype="int64"), "_s": sums, "_w": weights})
+        out = pd.DataFrame({"_b": np.arange(b_lo, b_hi, dtype="int64"), "_s": sums, "_w": weights})
         for c in pdf.columns:
             if c.startswith("_k_"):
                 out[c] = pdf[c].iloc[0]
@@ -238,25 +241,36 @@ def bootstrap_mean_ci(trades: DataFrame, keys: Sequence[str] = KEY, *, n_iter: i
     """Bootstrap mean and percentile interval of the mean return.
 
     The returns of a series are cut into position blocks of at most
-    ``block_rows``. A series that fits in one block is resampled exactly (n
-    draws with replacement per replicate). A longer one gets independent
-    Poisson(1) counts per return in every block, the standard distributed
-    form of resampling, whose partial sums add up per (key, replicate). Draws
-    are seeded by (seed, key, block), so results repeat.
+    ``block_rows`` and the replicates into chunks of ``REPLICATES_PER_TASK``;
+    each (block, chunk) is one grouped numpy task. A series that fits in one
+    block is resampled exactly (n draws with replacement per replicate). A
+    longer one gets independent Poisson(1) counts per return in every block,
+    the standard distributed form of resampling, whose partial sums add up
+    per (key, replicate). Draws are seeded by (seed, key, block, chunk), so
+    results repeat.
     """
     rets = trade_positions(returns_only(trades).select(*keys, "seq", "PctGain"), keys)
-    counts = rets.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = rets.groupBy(*keys).agg(F.max(S.POS).alias("_n"))
+    chunk_starts = F.sequence(F.lit(0), F.lit(n_iter - 1), F.lit(REPLICATES_PER_TASK))
     blocked = (rets.join(counts, list(keys))
                .withColumn("_blk", S.block_of(F.col(S.POS), block_rows))
                .withColumn("_key_hash", F.abs(F.xxhash64(*[F.col(k) for k in keys])))
-               .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_key_hash", "_blk", "_n", S.POS, "PctGain"))
+               .withColumn("_b_lo", F.explode(chunk_starts))
+               .withColumn("_b_hi", F.least(F.col("_b_lo") + REPLICATES_PER_TASK, F.lit(n_iter)))
+               .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_key_hash", "_blk", "_b_lo", "_b_hi",
+                       "_n", S.POS, "PctGain"))
     schema = ", ".join([f"`_k_{k}` {dict(trades.dtypes)[k]}" for k in keys] +
                        ["_b long", "_s double", "_w double"])
-    parts = blocked.groupBy(*[f"_k_{k}" for k in keys], "_blk").applyInPandas(
-        _resample_block(n_iter, seed, block_rows), schema)
+    group_cols = [*[f"_k_{k}" for k in keys], "_blk", "_b_lo"]
+    # A fixed task count: the input is small but the work per group is large,
+    # so adaptive coalescing must not fold all groups into a few tasks.
+    tasks = max(int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                trades.sparkSession.sparkContext.defaultParallelism)
+    parts = blocked.repartition(tasks, *group_cols).groupBy(*group_cols).applyInPandas(
+        _resample_block(seed, block_rows), schema)
     parts = parts.select(*[F.col(f"_k_{k}").alias(k) for k in keys], "_b", "_s", "_w")
     reps = parts.groupBy(*keys, "_b").agg(F.sum("_s").alias("_s"), F.sum("_w").alias("_w"))
-    reps = reps.where(F.col("_w") > 0).withColumn("_mean", F.col("_s") / F.col("_w"))
+    reps = S.reuse(reps.where(F.col("_w") > 0).withColumn("_mean", F.col("_s") / F.col("_w")))
     lo, hi = (1 - ci) / 2, 1 - (1 - ci) / 2
     qs = S.quantile_columns(reps, keys, "_mean", {"ci_lower": lo, "ci_upper": hi})
     means = reps.groupBy(*keys).agg(F.avg("_mean").alias("bootstrap_mean"))

@@ -60,7 +60,8 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
                                                  F.min("_mid").alias("_mid0"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    return (ordered.join(stats.select(*keys, "_chunk", "_off", "_mid0"), [*keys, "_chunk"])
+    offsets = small_side(stats.select(*keys, "_chunk", "_off", "_mid0"))
+    return (ordered.join(offsets, [*keys, "_chunk"])
             .withColumn(pos, F.col("_off") + F.col("_mid") - F.col("_mid0") + 1)
             .drop("_chunk", "_mid", "_off", "_mid0"))
 
@@ -74,6 +75,16 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# A per-(key, chunk) or per-(key, block) table is broadcast only below this many
+# rows, proven by counting it; larger ones join by shuffle.
+SMALL_TABLE_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """``broadcast(df)`` when a count shows at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def block_of(pos_col: Column, block_rows: int) -> Column:
     return F.floor((pos_col - 1) / F.lit(block_rows)).cast("long")
 
@@ -126,7 +137,7 @@ def running(df: DataFrame, keys: Sequence[str], specs: dict[str, tuple[str, Colu
         else:
             fn = F.max if kind == "max" else F.min
             carries.append(fn(b).over(prior).alias(f"_c_{name}"))
-    blocks = blocks.select(*keys, BLK, *carries)
+    blocks = small_side(blocks.select(*keys, BLK, *carries))
     out = out.join(blocks, [*keys, BLK], "left")
     for name, (kind, _) in specs.items():
         carry, local = F.col(f"_c_{name}"), F.col(f"_l_{name}")
@@ -217,7 +228,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     """
     vals = df.select(*keys, value).where(F.col(value).isNotNull())
     ranked = number_rows(vals, keys, [F.col(value).asc()])
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranked.groupBy(*keys).agg(F.max(POS).alias("_n"))
     prob_arr = F.array(*[F.lit(float(p)) for p in probs])
     targets = (counts.select(*keys, "_n", F.explode(prob_arr).alias(prob_col))
                .withColumn("_h", (F.col("_n") - 1) * F.col(prob_col))

@@ -45,6 +45,7 @@ def _tests(returns: DataFrame, keys: Sequence[str], block_rows: int) -> DataFram
 def health_check(returns: DataFrame, keys: Sequence[str] = KEY, *, n_iter: int = 10_000, seed: int = 42,
                  block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """All 25 health metrics per key."""
+    returns = S.reuse(returns.select(*keys, "seq", "PctGain"))
     summary = P.summary_metrics(returns, keys)
     tests = _tests(returns, keys, block_rows)
     acf = I.autocorrelation(returns, keys, block_rows=block_rows)
@@ -56,7 +57,7 @@ def health_check(returns: DataFrame, keys: Sequence[str] = KEY, *, n_iter: int =
 def significance_table(returns: DataFrame, keys: Sequence[str] = KEY, *, alpha: float = 0.05,
                        block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Five rows per key: test name, statistic, p-value and p < alpha."""
-    tests = _tests(returns, keys, block_rows)
+    tests = _tests(S.reuse(returns.select(*keys, "seq", "PctGain")), keys, block_rows)
     rows = F.array(*[
         F.struct(F.lit(name).alias("test"), stat.cast("double").alias("statistic"), F.col(p).alias("p_value"))
         for name, stat, p in [

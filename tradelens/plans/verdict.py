@@ -33,6 +33,7 @@ def pre_trim_drawdown(trades: DataFrame, equity_dd: DataFrame, keys: Sequence[st
 def fragility_parts(trades: DataFrame, equity: DataFrame, keys: Sequence[str] = KEY, *,
                     block_rows: int = S.DEFAULT_BLOCK_ROWS) -> dict[str, DataFrame]:
     """The stress test, decay test, concentration and dip analysis of every key."""
+    trades, equity = S.reuse(trades), S.reuse(equity)
     equity_dd = E.drawdown(E.equity_positions(equity, keys), keys, block_rows=block_rows)
     stress = FR.outlier_stress_test(trades, pre_trim_drawdown(trades, equity_dd, keys, block_rows=block_rows),
                                     keys, block_rows=block_rows)
@@ -54,6 +55,7 @@ def system_scorecard(trades: DataFrame, equity: DataFrame, keys: Sequence[str] =
                      block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Growth, drawdown, Sharpe, profit factor, win rate, t-test p and verdict per
     key with trades, ranked by Sharpe (descending, nulls last, then key)."""
+    trades, equity = S.reuse(trades), S.reuse(equity)
     parts = fragility_parts(trades, equity, keys, block_rows=block_rows)
     verdict = FR.fragility_verdict(trades.select(*keys).distinct(), parts["stress"], parts["decay"],
                                    parts["concentration"], parts["dip"], keys)
