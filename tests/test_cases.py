@@ -91,11 +91,12 @@ def test_monotonic_curve_has_no_drawdown_and_fit(spark):
 @pytest.mark.parametrize("block_rows", [16, 1000])
 def test_equity_sheet_does_not_depend_on_block_size(spark, data_dir, block_rows):
     base = os.path.join(data_dir, "odd")
-    series = E.equity_positions(equity_rows(spark, base))
-    small = E.equity_sheet(series, as_of="2030-01-01", block_rows=block_rows).toPandas()
-    big = E.equity_sheet(series, as_of="2030-01-01").toPandas()
-    a = small.sort_values(["system_id", "seq"]).reset_index(drop=True)
-    b = big.sort_values(["system_id", "seq"]).reset_index(drop=True)
+    rows = equity_rows(spark, base)
+    small = E.equity_sheet(E.equity_positions(rows, block_rows=block_rows), as_of="2030-01-01",
+                           block_rows=block_rows).toPandas()
+    big = E.equity_sheet(E.equity_positions(rows), as_of="2030-01-01").toPandas()
+    a = small.sort_values(["system_id", "seq"]).reset_index(drop=True).drop(columns=["_single_block"], errors="ignore")
+    b = big.sort_values(["system_id", "seq"]).reset_index(drop=True).drop(columns=["_single_block"], errors="ignore")
     for c in b.columns:
         if b[c].dtype.kind == "f":
             assert ((a[c] - b[c]).abs().fillna(0) <= 1e-9 * (1 + b[c].abs().fillna(0))).all(), c
@@ -114,9 +115,10 @@ def test_trade_rolling_constant_and_all_wins(spark):
 
 def test_block_size_invariance_for_trades(spark, data_dir):
     base = os.path.join(data_dir, "odd")
-    tr = T.trade_positions(trade_rows(spark, base))
-    a = T.trades_sheet(tr, block_rows=50).select("system_id", "seq", "win_pct_std", "gain_std").toPandas()
-    b = T.trades_sheet(tr).select("system_id", "seq", "win_pct_std", "gain_std").toPandas()
+    rows = trade_rows(spark, base)
+    a = T.trades_sheet(T.trade_positions(rows, block_rows=50), block_rows=50).select(
+        "system_id", "seq", "win_pct_std", "gain_std").toPandas()
+    b = T.trades_sheet(T.trade_positions(rows)).select("system_id", "seq", "win_pct_std", "gain_std").toPandas()
     m = a.merge(b, on=["system_id", "seq"])
     assert len(m) == len(b)
     for c in ("win_pct_std", "gain_std"):

@@ -24,7 +24,8 @@ def _frame(spark, n_keys=3, n_rows=157, seed=7):
 
 def test_number_rows_matches_row_number(spark):
     df = _frame(spark)
-    got = S.number_rows(df, ["k"], [F.col("seq").asc()], chunks=5)
+    got = S.number_rows(df, ["k"], [F.col("seq").asc()], chunks=5, block_rows=10)
+    assert not S.is_single_block(got)
     want = df.withColumn("want", F.row_number().over(Window.partitionBy("k").orderBy("seq")))
     bad = got.join(want, ["k", "seq"]).where(F.col("pos") != F.col("want")).count()
     assert bad == 0 and got.count() == df.count()
@@ -33,14 +34,16 @@ def test_number_rows_matches_row_number(spark):
 def test_number_rows_nulls_last_and_ties(spark):
     data = [(1, 5, None), (1, 2, 3.0), (1, 1, 3.0), (1, 9, 1.0), (2, 1, None)]
     df = spark.createDataFrame(data, "k long, seq long, v double")
-    got = S.number_rows(df, ["k"], [F.col("v").asc_nulls_last(), F.col("seq").asc()], chunks=3)
-    order = {(r.k, r.seq): r.pos for r in got.collect()}
-    assert order == {(1, 9): 1, (1, 1): 2, (1, 2): 3, (1, 5): 4, (2, 1): 1}
+    want = {(1, 9): 1, (1, 1): 2, (1, 2): 3, (1, 5): 4, (2, 1): 1}
+    for block_rows in (2, 100):
+        got = S.number_rows(df, ["k"], [F.col("v").asc_nulls_last(), F.col("seq").asc()], chunks=3,
+                            block_rows=block_rows)
+        assert {(r.k, r.seq): r.pos for r in got.collect()} == want
 
 
 @pytest.mark.parametrize("block_rows", [1, 7, 64, 1 << 17])
 def test_running_matches_cumulative_window(spark, block_rows):
-    df = S.number_rows(_frame(spark), ["k"], [F.col("seq").asc()], chunks=4)
+    df = S.number_rows(_frame(spark), ["k"], [F.col("seq").asc()], chunks=4, block_rows=block_rows)
     got = S.running(df, ["k"], {"s": ("sum", F.col("v")), "c": ("count", F.col("v")),
                                 "mx": ("max", F.col("v")), "mn": ("min", F.col("v")),
                                 "p": ("product", 1 + F.col("v") / 10)}, block_rows=block_rows)
@@ -56,7 +59,7 @@ def test_running_matches_cumulative_window(spark, block_rows):
 
 @pytest.mark.parametrize("block_rows", [5, 50, 1 << 17])
 def test_rolling_matches_plain_window(spark, block_rows):
-    df = S.number_rows(_frame(spark), ["k"], [F.col("seq").asc()], chunks=4)
+    df = S.number_rows(_frame(spark), ["k"], [F.col("seq").asc()], chunks=4, block_rows=block_rows)
 
     def build(frame, w):
         frame = frame.withColumn("m10", S.full(F.avg, F.col("v"), w, 10))

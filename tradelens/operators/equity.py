@@ -34,14 +34,15 @@ def equity_order() -> list[Column]:
     return [F.col("Date").asc_nulls_last(), F.col("seq").asc()]
 
 
-def equity_positions(eq: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+def equity_positions(eq: DataFrame, keys: Sequence[str] = KEY, *,
+                     block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``pos``: the 1-based row number in (Date nulls last, seq) order."""
-    return S.number_rows(eq, keys, equity_order())
+    return S.number_rows(eq, keys, equity_order(), block_rows=block_rows)
 
 
 def order_equity(eq: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Number the rows of each curve in date order; restated days and undated rows stay."""
-    return equity_positions(eq, keys).withColumnRenamed(S.POS, "row")
+    return equity_positions(eq, keys).withColumnRenamed(S.POS, "row").drop(S.SINGLE)
 
 
 def drawdown(series: DataFrame, keys: Sequence[str] = KEY, *,
@@ -63,9 +64,12 @@ def drawdown_averages(dd: DataFrame, keys: Sequence[str] = KEY, *,
     out = S.running(dd, keys, {"_dd_sum": ("sum", F.col("drawdown")),
                                "_dd_n": ("count", F.col("drawdown"))}, block_rows=block_rows)
     out = out.withColumn("dd_avg_whole", F.try_divide(F.col("_dd_sum"), F.col("_dd_n"))).drop("_dd_sum", "_dd_n")
-    return S.rolling(out, keys, TRADING_DAYS - 1,
-                     lambda df, w: df.withColumn("dd_avg_252", S.full(F.avg, F.col("drawdown"), w, TRADING_DAYS)),
-                     block_rows=block_rows)
+    return S.rolling(out, keys, TRADING_DAYS - 1, _dd_avg_252, block_rows=block_rows)
+
+
+def _dd_avg_252(df: DataFrame, w) -> DataFrame:
+    df = S.with_prefix_sums(df, w, {"dd": F.col("drawdown")})
+    return S.drop_prefix_sums(df.withColumn("dd_avg_252", S.window_mean("dd", w, TRADING_DAYS)))
 
 
 def _band_quantiles(lower_q: float, upper_q: float, window: int):
@@ -108,8 +112,10 @@ def rolling_cagr(series: DataFrame, keys: Sequence[str] = KEY, *,
     return S.rolling(series, keys, TRADING_DAYS * max(CAGR_YEARS), build, block_rows=block_rows)
 
 
-def _ma_columns(w) -> dict[str, Column]:
-    return {f"ma_{n}": S.full(F.avg, F.col("equity"), w, n) for n in MA_WINDOWS}
+def _with_mas(df: DataFrame, w) -> DataFrame:
+    df = S.with_prefix_sums(df, w, {"eq": F.col("equity")})
+    cols = {f"ma_{n}": S.window_mean("eq", w, n) for n in MA_WINDOWS}
+    return S.drop_prefix_sums(df.withColumns(cols)).withColumn("ma_avg", _ma_avg(list(cols)))
 
 
 def _ma_avg(names: Sequence[str]) -> Column:
@@ -121,15 +127,11 @@ def _ma_avg(names: Sequence[str]) -> Column:
 def moving_averages(series: DataFrame, keys: Sequence[str] = KEY, *,
                     block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``ma_25 .. ma_200`` and ``ma_avg``, the mean of whichever exist."""
-    def build(df: DataFrame, w) -> DataFrame:
-        cols = _ma_columns(w)
-        return df.withColumns(cols).withColumn("ma_avg", _ma_avg(list(cols)))
-    return S.rolling(series, keys, max(MA_WINDOWS) - 1, build, block_rows=block_rows)
+    return S.rolling(series, keys, max(MA_WINDOWS) - 1, _with_mas, block_rows=block_rows)
 
 
 def _bollinger(df: DataFrame, w, n_std: float, *, linear: bool = True, log: bool = True) -> DataFrame:
-    cols = _ma_columns(w)
-    df = df.withColumns(cols).withColumn("ma_avg", _ma_avg(list(cols)))
+    df = _with_mas(df, w)
     if linear:
         sd = S.full(F.stddev_pop, F.col("ma_avg"), w, BB_STD_WINDOW)
         df = df.withColumn("bb_std", sd).withColumns({
@@ -181,8 +183,9 @@ def _volatility(df: DataFrame, w) -> DataFrame:
     ratio = F.try_divide(F.col("equity"), prev)
     df = df.withColumn("log_return", F.when(ratio > 0, F.log(ratio)))
     ann = math.sqrt(TRADING_DAYS)
-    return df.withColumns({f"vol_{n}": S.full(F.stddev_samp, F.col("log_return"), w, n) * ann
-                           for n in VOL_WINDOWS})
+    df = S.with_prefix_sums(df, w, {"lr": F.col("log_return")}, squares=True)
+    return S.drop_prefix_sums(df.withColumns({f"vol_{n}": S.window_stddev_samp("lr", w, n) * ann
+                                              for n in VOL_WINDOWS}))
 
 
 def rolling_volatility(series: DataFrame, keys: Sequence[str] = KEY, *,
@@ -204,13 +207,10 @@ def volatility_median(vol: DataFrame, keys: Sequence[str] = KEY, *, min_count: i
     """Add ``vol_median``: expanding median of non-null ``vol_200`` once ``min_count`` exist.
 
     An expanding median needs every earlier value, so it runs per series in
-    pandas (a sorted running median) over just the key, position and value.
+    pandas (a sorted running median), passing the other columns through.
     """
-    vol = S.reuse(vol)
-    slim = vol.select(*keys, S.POS, "vol_200")
-    schema = T.StructType([f for f in slim.schema.fields] + [T.StructField("vol_median", T.DoubleType())])
-    med = slim.groupBy(*keys).applyInPandas(_expanding_median(min_count), schema)
-    return vol.join(med.select(*keys, S.POS, "vol_median"), [*keys, S.POS], "left")
+    schema = T.StructType([f for f in vol.schema.fields] + [T.StructField("vol_median", T.DoubleType())])
+    return vol.groupBy(*keys).applyInPandas(_expanding_median(min_count), schema)
 
 
 def best_fit_channel(series: DataFrame, keys: Sequence[str] = KEY, *, band_pct: float = 33.0,
@@ -222,24 +222,30 @@ def best_fit_channel(series: DataFrame, keys: Sequence[str] = KEY, *, band_pct:
     the intercept: exp(a·(1 ± band_pct/1000) + b·d).
     """
     cutoff = _as_of(as_of)
-    series = S.reuse(series)
-    first = series.groupBy(*keys).agg(F.min("Date").alias("_d0"))
-    x = S.reuse(series.join(first, list(keys), "left").withColumn(
-        "_d", whole_days(F.col("_d0"), F.col("Date")).cast("double")))
     fit_row = (F.col("Date") <= cutoff) & (F.col("equity") > 0)
     y = F.when(fit_row, F.log(F.col("equity")))
     xd = F.when(fit_row, F.col("_d"))
-    coef = (x.groupBy(*keys).agg(
-        F.regr_intercept(y, xd).alias("_a"), F.regr_slope(y, xd).alias("_b"),
-        F.count(y).alias("_nfit"), F.min(xd).alias("_dmin"), F.max(xd).alias("_dmax"))
-        .withColumn("_ok", (F.col("_nfit") >= 2) & (F.col("_dmax") > F.col("_dmin"))))
-    out = x.join(coef, list(keys), "left")
-    ok = F.coalesce(F.col("_ok"), F.lit(False)) & F.col("Date").isNotNull()
+    fit_aggs = {"_a": F.regr_intercept(y, xd), "_b": F.regr_slope(y, xd), "_nfit": F.count(y),
+                "_dmin": F.min(xd), "_dmax": F.max(xd)}
+    if S.is_single_block(series):
+        # Every series is bounded: per-key window aggregates, no join.
+        whole = Window.partitionBy(*keys)
+        x = series.withColumn("_d", whole_days(F.min("Date").over(whole), F.col("Date")).cast("double"))
+        out = x.withColumns({k: v.over(whole) for k, v in fit_aggs.items()})
+    else:
+        series = S.reuse(series)
+        first = series.groupBy(*keys).agg(F.min("Date").alias("_d0"))
+        x = S.reuse(series.join(first, list(keys), "left").withColumn(
+            "_d", whole_days(F.col("_d0"), F.col("Date")).cast("double")))
+        coef = x.groupBy(*keys).agg(*[v.alias(k) for k, v in fit_aggs.items()])
+        out = x.join(coef, list(keys), "left")
+    ok = (F.coalesce((F.col("_nfit") >= 2) & (F.col("_dmax") > F.col("_dmin")), F.lit(False))
+          & F.col("Date").isNotNull())
     k = band_pct / 1000.0
     return (out.withColumn("best_fit", F.when(ok, F.exp(F.col("_a") + F.col("_b") * F.col("_d"))))
             .withColumn("best_fit_upper", F.when(ok, F.exp(F.col("_a") * (1 + k) + F.col("_b") * F.col("_d"))))
             .withColumn("best_fit_lower", F.when(ok, F.exp(F.col("_a") * (1 - k) + F.col("_b") * F.col("_d"))))
-            .drop("_d0", "_d", "_a", "_b", "_nfit", "_dmin", "_dmax", "_ok"))
+            .drop("_d0", "_d", "_a", "_b", "_nfit", "_dmin", "_dmax"))
 
 
 def _as_of(as_of: Column | str | None) -> Column:
@@ -372,7 +378,7 @@ def equity_sheet(series: DataFrame, keys: Sequence[str] = KEY, *, dd_percentile:
     dd = dd.withColumn("dd_avg_whole", F.try_divide(F.col("_dd_sum"), F.col("_dd_n"))).drop("_dd_sum", "_dd_n")
 
     def build(df: DataFrame, w) -> DataFrame:
-        df = df.withColumn("dd_avg_252", S.full(F.avg, F.col("drawdown"), w, TRADING_DAYS))
+        df = _dd_avg_252(df, w)
         cagr = {}
         for n in CAGR_YEARS:
             ratio = F.try_divide(F.col("equity"), F.lag("equity", TRADING_DAYS * n).over(w))
@@ -385,5 +391,23 @@ def equity_sheet(series: DataFrame, keys: Sequence[str] = KEY, *, dd_percentile:
     wide = band_streaks(wide, keys, block_rows=block_rows)
     wide = best_fit_channel(wide, keys, band_pct=band_pct, as_of=as_of)
     wide = channel_occupancy(wide, keys, as_of=as_of, block_rows=block_rows)
+    if S.is_single_block(wide):
+        # Whole, bounded series per key: both pandas steps in one grouped pass.
+        schema = T.StructType([f for f in wide.schema.fields]
+                              + [T.StructField(c, T.DoubleType())
+                                 for c in ("dd_lower_pct", "dd_upper_pct", "vol_median")])
+        fn = _bands_and_median(dd_percentile / 100.0, 1 - dd_percentile / 100.0, DD_BAND_WINDOW, 200)
+        return wide.groupBy(*keys).applyInPandas(fn, schema).drop(S.SINGLE)
     wide = drawdown_percentile_bands(wide, keys, percentile=dd_percentile, block_rows=block_rows)
-    return volatility_median(wide, keys)
+    return volatility_median(wide, keys).drop(S.SINGLE)
+
+
+def _bands_and_median(lower_q: float, upper_q: float, window: int, min_count: int):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos", kind="mergesort")
+        roll = pdf["drawdown"].astype("float64").rolling(window, min_periods=1)
+        pdf["dd_lower_pct"] = roll.quantile(lower_q, interpolation="linear")
+        pdf["dd_upper_pct"] = roll.quantile(upper_q, interpolation="linear")
+        pdf["vol_median"] = pdf["vol_200"].astype("float64").expanding(min_periods=min_count).median()
+        return pdf
+    return fn

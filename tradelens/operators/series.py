@@ -30,6 +30,8 @@ from tradelens.session import ensure_checkpoint_dir
 DEFAULT_BLOCK_ROWS = 1 << 17
 POS = "pos"
 BLK = "_blk"
+# Marker column: every series of the frame lies within one block.
+SINGLE = "_single_block"
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -40,15 +42,39 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def largest_series(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest key (0 for an empty frame): one small aggregate."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    return sizes.agg(F.coalesce(F.max("_size"), F.lit(0))).collect()[0][0]
+
+
+def is_single_block(df: DataFrame) -> bool:
+    """Whether ``df`` was numbered with every series inside one block."""
+    return SINGLE in df.columns
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
-                pos: str = POS, chunks: int | None = None) -> DataFrame:
+                pos: str = POS, chunks: int | None = None,
+                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``pos``, the 1-based position of each row within its key in ``order``.
 
     ``order`` must be a total order within a key (end it with a unique column).
-    The data is range-partitioned on (keys, order) and sorted inside each
-    partition; positions are the in-partition index plus the number of rows of
-    the same key in earlier partitions.
+    The largest key is measured first. When it fits one block of
+    ``block_rows`` rows, a window per key numbers the rows (every task then
+    holds whole, bounded series) and the frame is marked so that ``running``
+    and ``rolling`` use plain windows. Otherwise the data is range-partitioned
+    on (keys, order) and sorted inside each partition; positions are the
+    in-partition index plus the number of rows of the same key in earlier
+    partitions, so no key is gathered into one task.
     """
+    if largest_series(df, keys) <= block_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumns({pos: F.row_number().over(w).cast("long"), SINGLE: F.lit(True)})
+    return _number_rows_ranged(df, keys, order, pos=pos, chunks=chunks)
+
+
+def _number_rows_ranged(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
+                        pos: str, chunks: int | None) -> DataFrame:
     n = chunks or _shuffle_partitions(df)
     # The chunk tags come from one range partitioner; storing the tagged rows
     # pins them, so the count table and the rows agree (a second exchange
@@ -102,8 +128,12 @@ def running(df: DataFrame, keys: Sequence[str], specs: dict[str, tuple[str, Colu
     ``specs`` maps an output name to ``(kind, column)`` with kind one of
     ``sum``, ``count``, ``max``, ``min``, ``product``. Nulls are skipped; the
     result is the aggregate of the non-null values so far (null when there
-    are none, except ``sum``/``count`` which give 0 and ``product`` 1).
+    are none; ``count`` gives 0).
     """
+    if is_single_block(df):
+        cum = Window.partitionBy(*keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+        fns = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "product": F.product}
+        return df.withColumns({name: fns[kind](col).over(cum) for name, (kind, col) in specs.items()})
     blocked = with_block(df, block_rows, pos)
     local_w = (Window.partitionBy(*keys, BLK).orderBy(pos)
                .rowsBetween(Window.unboundedPreceding, 0))
@@ -178,6 +208,8 @@ def rolling(df: DataFrame, keys: Sequence[str], lookback: int,
     also copied into the later blocks whose windows can reach it, and only a
     block's own rows are returned.
     """
+    if is_single_block(df):
+        return build(df, Window.partitionBy(*keys).orderBy(pos))
     home = block_of(F.col(pos), block_rows)
     reach = block_of(F.col(pos) + F.lit(lookback), block_rows)
     expanded = (df.withColumn("_home", home)
@@ -195,6 +227,8 @@ def rolling_groups(df: DataFrame, keys: Sequence[str], lookback: int, *,
     Used where a block is processed by grouped pandas code; the caller keeps
     only ``_is_home`` rows.
     """
+    if is_single_block(df):
+        return df.withColumns({BLK: F.lit(0).cast("long"), "_is_home": F.lit(True)})
     home = block_of(F.col(pos), block_rows)
     reach = block_of(F.col(pos) + F.lit(lookback), block_rows)
     return (df.withColumn("_home", home)
@@ -203,6 +237,50 @@ def rolling_groups(df: DataFrame, keys: Sequence[str], lookback: int, *,
             .drop("_home"))
 
 
+def with_prefix_sums(df: DataFrame, w: WindowSpec, cols: dict[str, Column], *, squares: bool = False) -> DataFrame:
+    """Add running non-null count and sum (and sum of squares) of each column from
+    the first row of the window partition; each is O(1) per row."""
+    cum = w.rowsBetween(Window.unboundedPreceding, 0)
+    out = {}
+    for name, col in cols.items():
+        out[f"_{name}__n"] = F.count(col).over(cum)
+        out[f"_{name}__s"] = F.sum(col).over(cum)
+        if squares:
+            out[f"_{name}__q"] = F.sum(col * col).over(cum)
+    return df.withColumns(out)
+
+
+def _window_parts(name: str, w: WindowSpec, n: int, field: str) -> Column:
+    cur = F.col(f"_{name}__{field}")
+    return cur - F.coalesce(F.lag(cur, n).over(w), F.lit(0))
+
+
+def window_full(name: str, w: WindowSpec, n: int) -> Column:
+    """Whether the last ``n`` rows all exist and hold a value (needs ``with_prefix_sums``)."""
+    return _window_parts(name, w, n, "n") == n
+
+
+def window_mean(name: str, w: WindowSpec, n: int) -> Column:
+    """Mean of the last ``n`` rows from running sums, null unless all ``n`` exist and
+    are non-null. O(1) per row, unlike a sliding frame that re-adds ``n`` values."""
+    return F.when(window_full(name, w, n), _window_parts(name, w, n, "s") / n)
+
+
+def window_stddev_samp(name: str, w: WindowSpec, n: int) -> Column:
+    """Sample standard deviation of the last ``n`` rows from running sums of values
+    and squares (``with_prefix_sums(..., squares=True)``); for small-magnitude
+    values such as log returns, where the sums lose no precision. Exactly 0 for a
+    constant run."""
+    s1 = _window_parts(name, w, n, "s")
+    s2 = _window_parts(name, w, n, "q")
+    var = (s2 - s1 * s1 / n) / (n - 1)
+    return F.when(window_full(name, w, n), F.sqrt(F.greatest(var, F.lit(0.0))))
+
+
+def drop_prefix_sums(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_") and "__" in c[1:]])
+
+
 def full(fn: Callable[[Column], Column], col: Column, w: WindowSpec, n: int) -> Column:
     """``fn`` over the last ``n`` rows, null unless all ``n`` exist and are non-null."""
     frame = w.rowsBetween(1 - n, 0)

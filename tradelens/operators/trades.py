@@ -19,9 +19,10 @@ STARTING_EQUITY = 100_000.0
 ROLL_LOOKBACK = max(ROLL_WINDOWS) - 1 + BAND_WINDOW - 1
 
 
-def trade_positions(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+def trade_positions(trades: DataFrame, keys: Sequence[str] = KEY, *,
+                    block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``pos``: the 1-based position in seq order."""
-    return S.number_rows(trades, keys, [F.col("seq").asc()])
+    return S.number_rows(trades, keys, [F.col("seq").asc()], block_rows=block_rows)
 
 
 def win_flag(r: Column | None = None) -> Column:
@@ -37,8 +38,9 @@ def base_columns(trades: DataFrame) -> DataFrame:
 
 
 def _band_group(df: DataFrame, w, src: Column, prefix: str, avg_name: str, trade_std: float) -> DataFrame:
-    cols = {f"{prefix}_{n}": S.full(F.avg, src, w, n) for n in ROLL_WINDOWS}
-    df = df.withColumns(cols)
+    df = S.with_prefix_sums(df, w, {prefix: src})
+    cols = {f"{prefix}_{n}": S.window_mean(prefix, w, n) for n in ROLL_WINDOWS}
+    df = S.drop_prefix_sums(df.withColumns(cols))
     mean = sum((F.col(c) for c in cols), F.lit(0.0)) / len(cols)
     std_name, up, lo = _band_names(avg_name)
     df = df.withColumn(avg_name, mean)
@@ -77,8 +79,9 @@ def rolling_gain(series: DataFrame, keys: Sequence[str] = KEY, *, trade_std: flo
 
 
 def _gain_avg_group(df, w, trade_std):
-    cols = {f"gain_avg_{n}": S.full(F.avg, F.col("PctGain"), w, n) for n in ROLL_WINDOWS}
-    df = df.withColumns(cols)
+    df = S.with_prefix_sums(df, w, {"gain": F.col("PctGain")})
+    cols = {f"gain_avg_{n}": S.window_mean("gain", w, n) for n in ROLL_WINDOWS}
+    df = S.drop_prefix_sums(df.withColumns(cols))
     df = df.withColumn("gain_avg", sum((F.col(c) for c in cols), F.lit(0.0)) / len(cols))
     df = df.withColumn("gain_std", S.full(F.stddev_samp, F.col("gain_avg"), w, BAND_WINDOW))
     return df.withColumns({"gain_upper": F.col("gain_avg") + trade_std * F.col("gain_std"),
