@@ -314,3 +314,103 @@ p AS (SELECT *, CASE WHEN equity IS NOT NULL THEN max(equity) OVER (PARTITION BY
 SELECT system_id, seq, Date, equity, highest_high,
        CASE WHEN highest_high <> 0 THEN equity / highest_high - 1 END AS drawdown FROM p
 """
+
+_MA_SQL = """
+WITH e AS (SELECT DISTINCT system_id, seq, Date, equity FROM equity_curve),
+s AS (SELECT *, row_number() OVER (PARTITION BY system_id ORDER BY Date NULLS LAST, seq) AS pos FROM e),
+m AS (SELECT *,
+""" + ",\n".join(
+    f"  CASE WHEN count(equity) OVER (PARTITION BY system_id ORDER BY pos ROWS BETWEEN {n - 1} PRECEDING "
+    f"AND CURRENT ROW) = {n} THEN avg(equity) OVER (PARTITION BY system_id ORDER BY pos ROWS BETWEEN "
+    f"{n - 1} PRECEDING AND CURRENT ROW) END AS ma_{n}" for n in E.MA_WINDOWS) + """
+FROM s),
+a AS (SELECT *, (coalesce(ma_25, 0) + coalesce(ma_50, 0) + coalesce(ma_100, 0) + coalesce(ma_200, 0))
+  / nullif((ma_25 IS NOT NULL)::INT + (ma_50 IS NOT NULL)::INT + (ma_100 IS NOT NULL)::INT
+           + (ma_200 IS NOT NULL)::INT, 0) AS ma_avg FROM m),
+b AS (SELECT *, CASE WHEN ma_avg > 0 THEN ln(ma_avg) END AS lm FROM a),
+bb AS (SELECT *,
+  CASE WHEN count(ma_avg) OVER w176 = 176 THEN stddev_pop(ma_avg) OVER w176 END AS bb_std,
+  CASE WHEN count(lm) OVER w176 = 176 THEN stddev_pop(lm) OVER w176 END AS bb_std_log
+  FROM b WINDOW w176 AS (PARTITION BY system_id ORDER BY pos ROWS BETWEEN 175 PRECEDING AND CURRENT ROW))
+"""
+
+BOLLINGER_BANDS_SQL = _MA_SQL + """
+SELECT system_id, seq, Date, equity, ma_avg, bb_std, ma_avg + 2.0 * bb_std AS bb_upper,
+  ma_avg - 2.0 * bb_std AS bb_lower FROM bb
+"""
+
+BOLLINGER_BANDS_LOG_SQL = _MA_SQL + """
+SELECT system_id, seq, Date, equity, ma_avg, bb_std_log, exp(lm + 2.0 * bb_std_log) AS bb_upper_log,
+  exp(lm - 2.0 * bb_std_log) AS bb_lower_log FROM bb
+"""
+
+BAND_STREAKS_SQL = _MA_SQL + """
+, f AS (SELECT *, coalesce(equity > ma_avg + 2.0 * bb_std, false) AS ab,
+          coalesce(equity < ma_avg - 2.0 * bb_std, false) AS be FROM bb),
+g AS (SELECT *, max(CASE WHEN NOT ab THEN pos END) OVER w AS la, max(CASE WHEN NOT be THEN pos END) OVER w AS lb
+      FROM f WINDOW w AS (PARTITION BY system_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT system_id, seq, Date, equity, CAST(pos - coalesce(la, 0) AS BIGINT) AS days_above_bb,
+  CAST(-(pos - coalesce(lb, 0)) AS BIGINT) AS days_below_bb FROM g
+"""
+
+VOLATILITY_MEDIAN_SQL = ROLLING_VOLATILITY_SQL.replace(
+    "SELECT system_id, seq, Date, equity, log_return,", "SELECT system_id, seq, Date, equity, pos, log_return,") \
+    .join(["WITH v0 AS (", ")\n"]) + """
+SELECT system_id, seq, Date, equity, vol_200,
+  CASE WHEN count(vol_200) OVER w >= 200 THEN median(vol_200) OVER w END AS vol_median
+FROM v0 WINDOW w AS (PARTITION BY system_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+_FIT_SQL = """
+WITH e AS (SELECT DISTINCT system_id, seq, Date, equity FROM equity_curve),
+s AS (SELECT *, row_number() OVER (PARTITION BY system_id ORDER BY Date NULLS LAST, seq) AS pos,
+        floor(date_diff('microsecond', min(Date) OVER (PARTITION BY system_id), Date) / 86400000000) AS d FROM e),
+c AS (SELECT system_id,
+        regr_intercept(CASE WHEN Date <= current_date AND equity > 0 THEN ln(equity) END,
+                       CASE WHEN Date <= current_date AND equity > 0 THEN d END) AS a,
+        regr_slope(CASE WHEN Date <= current_date AND equity > 0 THEN ln(equity) END,
+                   CASE WHEN Date <= current_date AND equity > 0 THEN d END) AS b,
+        count(*) FILTER (WHERE Date <= current_date AND equity > 0) AS nfit,
+        min(d) FILTER (WHERE Date <= current_date AND equity > 0) AS dmin,
+        max(d) FILTER (WHERE Date <= current_date AND equity > 0) AS dmax
+      FROM s GROUP BY system_id),
+f AS (SELECT s.*, CASE WHEN nfit >= 2 AND dmax > dmin AND Date IS NOT NULL THEN exp(a + b * d) END AS best_fit,
+        CASE WHEN nfit >= 2 AND dmax > dmin AND Date IS NOT NULL THEN exp(a * 1.033 + b * d) END AS best_fit_upper,
+        CASE WHEN nfit >= 2 AND dmax > dmin AND Date IS NOT NULL THEN exp(a * 0.967 + b * d) END AS best_fit_lower
+      FROM s JOIN c USING (system_id)),
+o AS (SELECT *, coalesce(Date <= current_date, false) AS hist FROM f),
+fl AS (SELECT *,
+  CAST(hist AND coalesce(equity > best_fit, false) AS BIGINT) AS above_fit,
+  CAST(hist AND coalesce(equity < best_fit, false) AS BIGINT) AS below_fit,
+  CAST(hist AND coalesce(equity > best_fit_upper, false) AS BIGINT) AS above_ceiling,
+  CAST(hist AND coalesce(equity < best_fit_lower, false) AS BIGINT) AS below_floor FROM o),
+ch AS (SELECT *,
+  sum(above_ceiling) OVER w / greatest(sum(hist::INT) OVER w, 1) AS pct_above_ceiling,
+  sum(below_floor) OVER w / greatest(sum(hist::INT) OVER w, 1) AS pct_below_floor
+  FROM fl WINDOW w AS (PARTITION BY system_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+BEST_FIT_CHANNEL_SQL = _FIT_SQL + "SELECT system_id, seq, Date, equity, best_fit, best_fit_upper, best_fit_lower FROM ch"
+
+CHANNEL_OCCUPANCY_SQL = _FIT_SQL + """
+SELECT system_id, seq, Date, equity, above_fit, below_fit, above_ceiling, below_floor,
+  pct_above_ceiling, pct_below_floor FROM ch
+"""
+
+LATEST_CHANNEL_STATS_SQL = _FIT_SQL + """
+SELECT system_id, coalesce(arg_max_null(pct_above_ceiling, pos), 0.0) AS pct_above_ceiling,
+  coalesce(arg_max_null(pct_below_floor, pos), 0.0) AS pct_below_floor FROM ch GROUP BY system_id
+"""
+
+DRAWDOWN_EPISODES_SQL = _SERIES_SQL + """
+, u AS (SELECT *, coalesce(equity < highest_high, false) AS under FROM d),
+l AS (SELECT *, coalesce(lag(under) OVER (PARTITION BY system_id ORDER BY pos), false) AS prev FROM u),
+n AS (SELECT *, sum(CASE WHEN under AND NOT prev THEN 1 ELSE 0 END) OVER (PARTITION BY system_id ORDER BY pos
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM l),
+st AS (SELECT system_id, episode, Date AS start_date FROM n WHERE under AND NOT prev),
+en AS (SELECT system_id, episode, Date AS end_date FROM n WHERE NOT under AND prev),
+la AS (SELECT system_id, arg_max_null(Date, pos) AS last_date FROM n GROUP BY system_id)
+SELECT st.system_id, CAST(st.episode AS BIGINT) AS episode, st.start_date,
+  CASE WHEN en.system_id IS NULL THEN la.last_date ELSE en.end_date END AS end_date, en.system_id IS NULL AS is_open
+FROM st LEFT JOIN en USING (system_id, episode) JOIN la USING (system_id)
+"""

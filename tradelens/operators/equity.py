@@ -132,19 +132,21 @@ def moving_averages(series: DataFrame, keys: Sequence[str] = KEY, *,
 
 def _bollinger(df: DataFrame, w, n_std: float, *, linear: bool = True, log: bool = True) -> DataFrame:
     df = _with_mas(df, w)
+    frame = w.rowsBetween(1 - BB_STD_WINDOW, 0)
     if linear:
-        sd = S.full(F.stddev_pop, F.col("ma_avg"), w, BB_STD_WINDOW)
+        df = S.with_prefix_sums(df, w, {"mavg": F.col("ma_avg")})
+        sd = F.when(S.window_full("mavg", w, BB_STD_WINDOW), F.stddev_pop("ma_avg").over(frame))
         df = df.withColumn("bb_std", sd).withColumns({
             "bb_upper": F.col("ma_avg") + n_std * F.col("bb_std"),
             "bb_lower": F.col("ma_avg") - n_std * F.col("bb_std")})
     if log:
         m = F.when(F.col("ma_avg") > 0, F.log(F.col("ma_avg")))
-        df = df.withColumn("_m", m)
-        sdl = S.full(F.stddev_pop, F.col("_m"), w, BB_STD_WINDOW)
+        df = S.with_prefix_sums(df.withColumn("_m", m), w, {"mlog": F.col("_m")})
+        sdl = F.when(S.window_full("mlog", w, BB_STD_WINDOW), F.stddev_pop("_m").over(frame))
         df = df.withColumn("bb_std_log", sdl).withColumns({
             "bb_upper_log": F.exp(F.col("_m") + n_std * F.col("bb_std_log")),
             "bb_lower_log": F.exp(F.col("_m") - n_std * F.col("bb_std_log"))}).drop("_m")
-    return df
+    return S.drop_prefix_sums(df)
 
 
 BOLLINGER_LOOKBACK = max(MA_WINDOWS) - 1 + BB_STD_WINDOW - 1
@@ -358,13 +360,14 @@ def drawdown_episodes(dd: DataFrame, keys: Sequence[str] = KEY, *,
     numbered = S.running(flagged, keys, {"episode": ("sum", F.col("_start").cast("long"))},
                          block_rows=block_rows)
     starts = numbered.where("_start").select(*keys, "episode", F.col("Date").alias("start_date"))
-    ends = numbered.where("_end").select(*keys, "episode", F.col("Date").alias("end_date"))
+    ends = numbered.where("_end").select(*keys, "episode", F.col("Date").alias("_end_date"),
+                                         F.lit(True).alias("_closed"))
     last = dd.groupBy(*keys).agg(F.max_by("Date", S.POS).alias("_last_date"))
+    closed = F.coalesce(F.col("_closed"), F.lit(False))
     return (starts.join(ends, [*keys, "episode"], "left").join(last, list(keys), "left")
-            .withColumn("is_open", F.col("end_date").isNull())
             .select(*keys, F.col("episode").cast("long"), "start_date",
-                    F.when(F.col("is_open"), F.col("_last_date")).otherwise(F.col("end_date")).alias("end_date"),
-                    "is_open"))
+                    F.when(closed, F.col("_end_date")).otherwise(F.col("_last_date")).alias("end_date"),
+                    (~closed).alias("is_open")))
 
 
 def equity_sheet(series: DataFrame, keys: Sequence[str] = KEY, *, dd_percentile: float = 30,

@@ -43,8 +43,10 @@ def _band_group(df: DataFrame, w, src: Column, prefix: str, avg_name: str, trade
     df = S.drop_prefix_sums(df.withColumns(cols))
     mean = sum((F.col(c) for c in cols), F.lit(0.0)) / len(cols)
     std_name, up, lo = _band_names(avg_name)
-    df = df.withColumn(avg_name, mean)
-    df = df.withColumn(std_name, S.full(F.stddev_samp, F.col(avg_name), w, BAND_WINDOW))
+    df = S.with_prefix_sums(df.withColumn(avg_name, mean), w, {"bandsrc": F.col(avg_name)})
+    df = S.drop_prefix_sums(df.withColumn(std_name, F.when(
+        S.window_full("bandsrc", w, BAND_WINDOW),
+        F.stddev_samp(avg_name).over(w.rowsBetween(1 - BAND_WINDOW, 0)))))
     return df.withColumns({up: F.col(avg_name) + trade_std * F.col(std_name),
                            lo: F.col(avg_name) - trade_std * F.col(std_name)})
 
@@ -82,8 +84,11 @@ def _gain_avg_group(df, w, trade_std):
     df = S.with_prefix_sums(df, w, {"gain": F.col("PctGain")})
     cols = {f"gain_avg_{n}": S.window_mean("gain", w, n) for n in ROLL_WINDOWS}
     df = S.drop_prefix_sums(df.withColumns(cols))
-    df = df.withColumn("gain_avg", sum((F.col(c) for c in cols), F.lit(0.0)) / len(cols))
-    df = df.withColumn("gain_std", S.full(F.stddev_samp, F.col("gain_avg"), w, BAND_WINDOW))
+    df = S.with_prefix_sums(df.withColumn("gain_avg", sum((F.col(c) for c in cols), F.lit(0.0)) / len(cols)),
+                            w, {"gavg": F.col("gain_avg")})
+    df = S.drop_prefix_sums(df.withColumn("gain_std", F.when(
+        S.window_full("gavg", w, BAND_WINDOW),
+        F.stddev_samp("gain_avg").over(w.rowsBetween(1 - BAND_WINDOW, 0)))))
     return df.withColumns({"gain_upper": F.col("gain_avg") + trade_std * F.col("gain_std"),
                            "gain_lower": F.col("gain_avg") - trade_std * F.col("gain_std")})
 
