@@ -169,8 +169,8 @@ def equity_slice_recalc(spark: SparkSession, base_dir: str, start: str = SLICE_S
                         end: str = SLICE_END) -> DataFrame:
     """Drawdowns recomputed as if each curve started at the range start."""
     d = F.col("Date")
-    rows = equity_rows(spark, base_dir).where(
-        (d >= F.lit(start).cast("timestamp_ntz")) & (d <= F.lit(end).cast("timestamp_ntz")))
+    rows = equity_rows(spark, base_dir, where=(d >= F.lit(start).cast("timestamp_ntz"))
+                       & (d <= F.lit(end).cast("timestamp_ntz")))
     return E.drawdown(E.equity_positions(rows)).select(*SERIES_COLS, "highest_high", "drawdown")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EQUITY_COLUMNS = ["system_id", "seq", "Date", "equity"]
@@ -30,16 +30,25 @@ def distinct_rows(df: DataFrame, key: tuple[str, ...] = ("system_id", "seq")) ->
     return df.dropDuplicates(list(key))
 
 
-def equity_rows(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Equity curve rows, one per (system_id, seq), with the requested columns."""
+def equity_rows(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
+                where: Column | None = None) -> DataFrame:
+    """Equity curve rows, one per (system_id, seq), with the requested columns.
+
+    ``where`` is applied before copies are dropped (copies are equal in every
+    column), so it reaches the parquet scan.
+    """
     cols = columns or EQUITY_COLUMNS
-    return distinct_rows(read_table(spark, base_dir, "equity_curve").select(*cols))
+    df = read_table(spark, base_dir, "equity_curve").select(*cols)
+    return distinct_rows(df.where(where) if where is not None else df)
 
 
-def trade_rows(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Trade rows, one per (system_id, seq), with the requested columns."""
+def trade_rows(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
+               where: Column | None = None) -> DataFrame:
+    """Trade rows, one per (system_id, seq), with the requested columns (``where``
+    as for ``equity_rows``)."""
     cols = columns or TRADE_COLUMNS
-    return distinct_rows(read_table(spark, base_dir, "trade_list").select(*cols))
+    df = read_table(spark, base_dir, "trade_list").select(*cols)
+    return distinct_rows(df.where(where) if where is not None else df)
 
 
 def regimes(spark: SparkSession, base_dir: str) -> DataFrame:
