@@ -201,9 +201,9 @@ def dip_flags(trades: DataFrame, equity_dd: DataFrame, keys: Sequence[str] = KEY
     with_eq = trades.join(eq_keys, list(keys), "left_semi")
     without = trades.join(eq_keys, list(keys), "left_anti")
     asof = trade_drawdown_asof(with_eq, equity_state(equity_dd), keys, block_rows=block_rows)
-    rebuilt = T.equity_from_trades(T.trade_positions(without, keys), keys, block_rows=block_rows) \
-        .withColumnRenamed("in_dd", "in_drawdown")
-    cols = [*trades.columns, "in_drawdown"]
+    rebuilt = T.equity_from_trades(T.ensure_positions(without, keys, block_rows=block_rows), keys,
+                                   block_rows=block_rows).withColumnRenamed("in_dd", "in_drawdown")
+    cols = [c for c in trades.columns if c not in (S.POS, S.SINGLE)] + ["in_drawdown"]
     return asof.select(*cols).unionByName(rebuilt.select(*cols))
 
 

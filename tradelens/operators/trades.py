@@ -25,6 +25,14 @@ def trade_positions(trades: DataFrame, keys: Sequence[str] = KEY, *,
     return S.number_rows(trades, keys, [F.col("seq").asc()], block_rows=block_rows)
 
 
+def ensure_positions(trades: DataFrame, keys: Sequence[str] = KEY, *,
+                     block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``trades`` itself when it already carries positions (a subset of a numbered
+    series keeps them: running values need the order, not gap-free numbers),
+    otherwise numbered in seq order."""
+    return trades if S.POS in trades.columns else trade_positions(trades, keys, block_rows=block_rows)
+
+
 def win_flag(r: Column | None = None) -> Column:
     """1 for a positive return; 0 for zero, negative or null."""
     r = F.col("PctGain") if r is None else r

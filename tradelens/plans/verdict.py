@@ -24,17 +24,20 @@ def pre_trim_drawdown(trades: DataFrame, equity_dd: DataFrame, keys: Sequence[st
     """Max drawdown per key: the equity curve's when it has one, else its running Profit's."""
     eq = E.max_drawdown(equity_dd, keys)
     eq_keys = equity_dd.select(*keys).distinct()
-    pr = T.profit_path_drawdown(T.trade_positions(
-        trades.join(eq_keys, list(keys), "left_anti").select(*keys, "seq", "Profit"), keys), keys,
+    pr = T.profit_path_drawdown(T.ensure_positions(
+        trades.join(eq_keys, list(keys), "left_anti"), keys, block_rows=block_rows), keys,
         block_rows=block_rows)
     return eq.unionByName(pr)
 
 
 def fragility_parts(trades: DataFrame, equity: DataFrame, keys: Sequence[str] = KEY, *,
                     block_rows: int = S.DEFAULT_BLOCK_ROWS) -> dict[str, DataFrame]:
-    """The stress test, decay test, concentration and dip analysis of every key."""
-    trades, equity = S.reuse(trades), S.reuse(equity)
-    equity_dd = E.drawdown(E.equity_positions(equity, keys), keys, block_rows=block_rows)
+    """The stress test, decay test, concentration and dip analysis of every key.
+
+    The trades are numbered once; every subset below keeps those positions.
+    """
+    trades = T.ensure_positions(trades, keys, block_rows=block_rows)
+    equity_dd = E.drawdown(E.equity_positions(equity, keys, block_rows=block_rows), keys, block_rows=block_rows)
     stress = FR.outlier_stress_test(trades, pre_trim_drawdown(trades, equity_dd, keys, block_rows=block_rows),
                                     keys, block_rows=block_rows)
     decay = FR.significance_decay(trades, keys)
@@ -46,6 +49,7 @@ def fragility_parts(trades: DataFrame, equity: DataFrame, keys: Sequence[str] =
 def fragility_report(trades: DataFrame, equity: DataFrame, keys: Sequence[str] = KEY, *,
                      block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """ROBUST / FRAGILE per key with trades, from its whole trade and equity series."""
+    trades, equity = S.reuse(trades), S.reuse(equity)
     parts = fragility_parts(trades, equity, keys, block_rows=block_rows)
     return FR.fragility_verdict(trades.select(*keys).distinct(), parts["stress"], parts["decay"],
                                 parts["concentration"], parts["dip"], keys)
@@ -56,6 +60,7 @@ def system_scorecard(trades: DataFrame, equity: DataFrame, keys: Sequence[str] =
     """Growth, drawdown, Sharpe, profit factor, win rate, t-test p and verdict per
     key with trades, ranked by Sharpe (descending, nulls last, then key)."""
     trades, equity = S.reuse(trades), S.reuse(equity)
+    trades = S.reuse(T.ensure_positions(trades, keys, block_rows=block_rows))
     parts = fragility_parts(trades, equity, keys, block_rows=block_rows)
     verdict = FR.fragility_verdict(trades.select(*keys).distinct(), parts["stress"], parts["decay"],
                                    parts["concentration"], parts["dip"], keys)
