@@ -222,3 +222,11 @@ def test_verdict_flags_fire_alone(spark):
     assert conc.conc_flag and conc.detail.endswith("Best year contributes 62% of total profit.")
     dip = _verdict(spark, math.inf, 1.0, False, False, 0.3, 0.3, 0.5)
     assert dip.dip_flag and not dip.pf_flag and dip.detail.endswith("Win rate drops 20% during drawdowns.")
+
+
+def test_default_regimes_when_calendar_missing(spark, tmp_path):
+    from tradelens.sources.tables import regimes
+    cal = sorted((r.regime, r.period_start.date().isoformat(), r.period_end.date().isoformat())
+                 for r in regimes(spark, str(tmp_path)).collect())
+    assert cal == [("Bear 2022", "2022-01-01", "2022-10-31"), ("COVID 2020", "2020-02-01", "2020-06-30"),
+                   ("GFC 2008", "2007-10-01", "2009-03-31")]

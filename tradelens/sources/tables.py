@@ -6,6 +6,7 @@ Equity curves and trade lists arrive with exact copies of rows (same
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,9 +52,31 @@ def trade_rows(spark: SparkSession, base_dir: str, columns: list[str] | None = N
     return distinct_rows(df.where(where) if where is not None else df)
 
 
+# The default market regimes (name, first day, last day), used when no calendar is given.
+DEFAULT_REGIMES = [
+    ("GFC 2008", "2007-10-01", "2009-03-31"),
+    ("COVID 2020", "2020-02-01", "2020-06-30"),
+    ("Bear 2022", "2022-01-01", "2022-10-31"),
+]
+REGIME_DDL = "regime string, period_start timestamp_ntz, period_end timestamp_ntz, ord int"
+
+
+def default_regimes(spark: SparkSession) -> DataFrame:
+    rows = [(name, dt.datetime.fromisoformat(a), dt.datetime.fromisoformat(b), i + 1)
+            for i, (name, a, b) in enumerate(DEFAULT_REGIMES)]
+    return spark.createDataFrame(rows, REGIME_DDL)
+
+
 def regimes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The market-regime calendar: regime, period_start, period_end, ord."""
-    return read_table(spark, base_dir, "regimes").select("regime", "period_start", "period_end", "ord")
+    """The market-regime calendar: regime, period_start, period_end, ord.
+
+    A missing or empty calendar means the three default regimes.
+    """
+    path = os.path.join(base_dir, "regimes.parquet")
+    if not os.path.exists(path) and "://" not in path:
+        return default_regimes(spark)
+    cal = read_table(spark, base_dir, "regimes").select("regime", "period_start", "period_end", "ord")
+    return cal if cal.limit(1).count() > 0 else default_regimes(spark)
 
 
 def returns_of(trades: DataFrame) -> DataFrame:
