@@ -149,3 +149,47 @@ def test_equity_stream_late_rows(spark):
     r = ES.read_summary(spark, os.path.join(state, "s")).collect()[0]
     assert r.peak == 120.0 and r.equity == 90.0 and r.max_dd == pytest.approx(-0.25)
     assert r.current_drawdown == pytest.approx(-0.25) and r.last_date == d0 + dt.timedelta(days=2)
+
+
+def test_sheet_csv_round_trip(spark, tmp_path):
+    from tradelens.sources.sinks import read_sheet_csv, write_sheet_csv
+    ddl = "system_id long, seq long, pos long, Date timestamp_ntz, equity double, drawdown double"
+    rows = [(s, q, q, dt.datetime(2020, 1, q, 9, 30), 100.0 + q * s, None if q == 2 else -0.001 * q)
+            for s in (1, 2) for q in range(1, 6)]
+    sheet = spark.createDataFrame(rows, ddl)
+    path = str(tmp_path / "sheet")
+    write_sheet_csv(sheet.drop("seq").withColumn("seq", F.col("pos")), path, ["system_id"], "pos")
+    for s in (1, 2):
+        files = [f for f in os.listdir(os.path.join(path, f"system_id={s}")) if f.endswith(".csv")]
+        assert len(files) == 1
+        with open(os.path.join(path, f"system_id={s}", files[0]), encoding="utf-8") as fh:
+            lines = fh.read().splitlines()
+        assert lines[0] == "Date,equity,drawdown,seq"
+        assert [int(line.split(",")[-1]) for line in lines[1:]] == [1, 2, 3, 4, 5]
+    back = read_sheet_csv(spark, path, "Date timestamp_ntz, equity double, drawdown double, seq long, "
+                                       "system_id long")
+    got = sorted((r.system_id, r.seq, r.Date, r.equity, r.drawdown) for r in back.collect())
+    assert got == sorted((s, q, d, e, dd) for s, q, _, d, e, dd in rows)
+
+
+def test_export_stream_keeps_latest_upload(spark, tmp_path):
+    from tradelens.streaming import export_stream as XS
+    src, state = tmp_path / "src", tmp_path / "state"
+    t0 = dt.datetime(2024, 1, 1)
+    first = [(1, 7, "trades", "a.csv", t0, TR_GOOD), (2, 7, "equity", "b.csv", t0, EQ_CP1252)]
+    spark.createDataFrame(first, FILES_DDL).write.parquet(str(src / "b1"))
+    schema = spark.read.parquet(str(src / "b1")).schema
+
+    def run():
+        XS.start_export_stream(spark, str(src / "b*"), schema, str(state), str(tmp_path / "ck"),
+                               available_now=True).awaitTermination()
+    run()
+    later = [(3, 7, "trades", "c.csv", t0 + dt.timedelta(days=1), TR_NO_GAIN),
+             (4, 7, "equity", "d.csv", t0 - dt.timedelta(days=1), EQ_UTF8_BOM)]
+    spark.createDataFrame(later, FILES_DDL).write.parquet(str(src / "b2"))
+    run()
+    run()
+    got = {r.kind: r for r in XS.read_current(spark, str(state)).collect()}
+    assert (got["trades"].file_id, got["trades"].valid, got["trades"].n_rows) == (3, False, 0)
+    assert (got["equity"].file_id, got["equity"].valid, got["equity"].n_rows) == (2, True, 2)
+    assert got["equity"].first_date == dt.datetime(2020, 1, 1)

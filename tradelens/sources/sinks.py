@@ -34,16 +34,25 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), name, uuid.uuid4().hex)
 
 
+# Largest key written as a single file by one task; larger keys are split.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
 def write_sheet_csv(sheet: DataFrame, path: str, keys: Sequence[str], order: str) -> None:
     """Write one headed UTF-8 CSV per key under ``path/<key>=<value>/``, rows in ``order``.
 
-    Rows are range-partitioned on (keys, order), so each key's rows land in
-    consecutive part files; a key that fits in one partition is one file, and
-    a very large one is split into ordered parts instead of one task.
+    When the largest key has at most ``MAX_ROWS_PER_FILE`` rows, rows are
+    hash-partitioned by key, so every key is one file written by one task.
+    Otherwise they are range-partitioned on (keys, order): a very large key
+    becomes consecutive, ordered part files instead of one task's output.
     """
     n = int(sheet.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (sheet.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order))
-     .sortWithinPartitions(*keys, order)
+    largest = sheet.groupBy(*keys).count().agg(F.coalesce(F.max("count"), F.lit(0))).collect()[0][0]
+    if largest <= MAX_ROWS_PER_FILE:
+        parted = sheet.repartition(n, *[F.col(k) for k in keys])
+    else:
+        parted = sheet.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order))
+    (parted.sortWithinPartitions(*keys, order)
      .drop(order)
      .write.mode("errorifexists")
      .option("header", True).option("encoding", "UTF-8")
