@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.operators import equity as E
-from tradelens.operators import series as S
 from tradelens.sources.tables import equity_rows
 
 SLICE_START = "2015-01-01"

@@ -7,7 +7,6 @@ keeping one row per (system_id, seq).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradelens.operators import distribution as DI
 from tradelens.operators import inference as I

@@ -22,13 +22,13 @@ def _r() -> Column:
     return F.col(RETURN_COL)
 
 
-# A dimension table is broadcast only below this many rows (checked by a count).
-BROADCAST_MAX_ROWS = 100_000
+# A regime calendar is broadcast only below this many rows (checked by a count).
+CALENDAR_MAX_ROWS = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def bounded_broadcast(df: DataFrame) -> DataFrame:
+    """The calendar broadcast when a count proves it small, else joined by shuffle."""
+    return S.small_side(df, CALENDAR_MAX_ROWS)
 
 
 # --- as-of join ----------------------------------------------------------------------
@@ -83,6 +83,7 @@ def regime_equity_return(equity: DataFrame, regimes: DataFrame, keys: Sequence[s
     agg = inside.groupBy(*keys, "regime").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min_by("equity", order).alias("_first"), F.max_by("equity", order).alias("_last"))
+    # Every (system, regime) pair gets a row: systems times the bounded calendar.
     grid = equity.select(*keys).distinct().crossJoin(reg.select("regime"))
     out = grid.join(agg, [*keys, "regime"], "left")
     n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
@@ -101,8 +102,8 @@ def regime_performance(trades: DataFrame, equity: DataFrame, regimes: DataFrame,
         F.coalesce(F.sum(port), F.lit(0.0)).alias("_sum"), *P.gross_aggs())
     eq_ret = regime_equity_return(equity, regimes, keys).select(*keys, "regime", F.col("net_return").alias("_eq_ret"))
     has_eq = equity.select(*keys).distinct().withColumn("_has_eq", F.lit(True))
-    grid = trades.select(*keys).distinct().crossJoin(
-        bounded_broadcast(regimes.select("regime")))
+    # Every (system, regime) pair gets a row: systems times the bounded calendar.
+    grid = trades.select(*keys).distinct().crossJoin(bounded_broadcast(regimes.select("regime")))
     out = (grid.join(agg, [*keys, "regime"], "left").join(has_eq, list(keys), "left")
            .join(eq_ret, [*keys, "regime"], "left"))
     n = F.coalesce(F.col("n_trades"), F.lit(0)).cast("long")
@@ -241,7 +242,3 @@ def mae_comparison(dip: DataFrame, keys: Sequence[str] = KEY, *, tolerance: floa
     diff = F.when(both, F.col("mae_in_drawdown") - F.col("mae_at_peak"))
     label = F.when(diff < -tolerance, "worse").when(F.abs(diff) <= tolerance, "similar")
     return wide.select(*keys, "mae_in_drawdown", "mae_at_peak", diff.alias("mae_diff"), label.alias("label"))
-
-
-def has_column(df: DataFrame, name: str) -> Column:
-    return F.lit(name in df.columns)

@@ -188,13 +188,6 @@ def running(df: DataFrame, keys: Sequence[str], specs: dict[str, tuple[str, Colu
     return out.drop(*drop, BLK)
 
 
-def last_position_before(df: DataFrame, keys: Sequence[str], flag: Column, name: str, *,
-                         block_rows: int = DEFAULT_BLOCK_ROWS, pos: str = POS) -> DataFrame:
-    """Add ``name``: the greatest position up to this row where ``flag`` holds (null if none)."""
-    return running(df, keys, {name: ("max", F.when(flag, F.col(pos)))},
-                   block_rows=block_rows, pos=pos)
-
-
 # --- rolling windows ----------------------------------------------------------
 
 def rolling(df: DataFrame, keys: Sequence[str], lookback: int,
