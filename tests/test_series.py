@@ -76,10 +76,11 @@ def test_rolling_matches_plain_window(spark, block_rows):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("block_rows", [8, 1 << 17])
+def test_exact_quantiles_match_numpy(spark, block_rows):
     df = _frame(spark, seed=3)
     probs = [0.0, 0.01, 0.1, 0.25, 0.5, 0.95, 1.0]
-    got = {(r.k, r.p): r.q for r in S.exact_quantiles(df, ["k"], "v", probs).collect()}
+    got = {(r.k, r.p): r.q for r in S.exact_quantiles(df, ["k"], "v", probs, block_rows=block_rows).collect()}
     pdf = df.toPandas()
     for k, g in pdf.groupby("k"):
         vals = g["v"].dropna().to_numpy()

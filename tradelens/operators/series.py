@@ -290,29 +290,37 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str, *, tiebreak: Seq
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], *,
-                    prob_col: str = "p", out: str = "q") -> DataFrame:
+                    prob_col: str = "p", out: str = "q", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Linear-interpolation quantiles of ``value`` per key, one row per (key, prob).
 
     Equals numpy's default ``quantile``: with n values sorted ascending and
     h = (n - 1)·p, the result is v[floor(h)] + (h - floor(h))·(v[floor(h)+1] - v[floor(h)]).
+    Values are numbered in ascending order, each row learns its key's count,
+    and one grouped aggregate picks the two neighbours of every quantile by
+    position (combined map-side, so a large key is reduced in parallel).
     Keys without non-null values give no rows.
     """
     vals = df.select(*keys, value).where(F.col(value).isNotNull())
-    ranked = number_rows(vals, keys, [F.col(value).asc()])
-    counts = ranked.groupBy(*keys).agg(F.max(POS).alias("_n"))
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (counts.select(*keys, "_n", F.explode(prob_arr).alias(prob_col))
-               .withColumn("_h", (F.col("_n") - 1) * F.col(prob_col))
-               .withColumn("_lo", F.floor("_h").cast("long") + 1)
-               .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n")))
-               .withColumn("_frac", F.col("_h") - F.floor("_h")))
-    wanted = targets.select(*keys, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias(POS)).distinct()
-    picked = ranked.join(wanted, [*keys, POS]).select(*keys, POS, F.col(value).alias("_v"))
-    lo = picked.withColumnRenamed(POS, "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picked.withColumnRenamed(POS, "_hi").withColumnRenamed("_v", "_vhi")
-    res = (targets.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"])
-           .withColumn(out, F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))))
-    return res.select(*keys, prob_col, out)
+    ranked = number_rows(vals, keys, [F.col(value).asc()], block_rows=block_rows)
+    if is_single_block(ranked):
+        ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    else:
+        counts = ranked.groupBy(*keys).agg(F.max(POS).alias("_n"))
+        ranked = ranked.join(small_side(counts), list(keys))
+    n, pos, v = F.col("_n"), F.col(POS), F.col(value)
+    aggs = [F.max("_n").alias("_n")]
+    for i, p in enumerate(probs):
+        lo = F.floor((n - 1) * F.lit(float(p))).cast("long") + 1
+        hi = F.least(lo + 1, n)
+        aggs += [F.max(F.when(pos == lo, v)).alias(f"_lo{i}"), F.max(F.when(pos == hi, v)).alias(f"_hi{i}")]
+    picked = ranked.groupBy(*keys).agg(*aggs)
+    rows = []
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        frac = h - F.floor(h)
+        q = F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
+        rows.append(F.struct(F.lit(float(p)).alias(prob_col), q.alias(out)))
+    return picked.select(*keys, F.inline(F.array(*rows)))
 
 
 def quantile_columns(df: DataFrame, keys: Sequence[str], value: str,
