@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions import distributions as D
 from tradelens.operators import series as S
-from tradelens.operators.trades import trade_positions
+from tradelens.operators.trades import ensure_positions, trade_positions
 
 KEY = ("system_id",)
 RETURN_COL = "PctGain"
@@ -84,7 +84,8 @@ def jarque_bera(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
 
 # --- runs and autocorrelation (need order) ---------------------------------------
 
-def _lagged_returns(trades: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
+def lagged_returns(trades: DataFrame, keys: Sequence[str] = KEY, *,
+                   block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Returns numbered in seq order with their 1, 2 and 5 earlier returns."""
     rets = trade_positions(returns_only(trades).select(*keys, "seq", "PctGain"), keys)
 
@@ -96,7 +97,7 @@ def _lagged_returns(trades: DataFrame, keys: Sequence[str], block_rows: int) ->
 def runs_test(trades: DataFrame, keys: Sequence[str] = KEY, *,
               block_rows: int = S.DEFAULT_BLOCK_ROWS, lagged: DataFrame | None = None) -> DataFrame:
     """Wald-Wolfowitz runs test on the win/loss sequence."""
-    lagged = lagged if lagged is not None else _lagged_returns(trades, keys, block_rows)
+    lagged = lagged if lagged is not None else lagged_returns(trades, keys, block_rows=block_rows)
     change = (F.col("_lag1").isNotNull() & ((F.col("PctGain") > 0) != (F.col("_lag1") > 0))).cast("long")
     agg = lagged.groupBy(*keys).agg(F.count(_r()).alias("n"), F.count_if(_r() > 0).alias("_n1"),
                                     F.sum(change).alias("_changes"))
@@ -118,7 +119,7 @@ def runs_columns(n: Column, n1: Column, changes: Column) -> list[Column]:
 def autocorrelation(trades: DataFrame, keys: Sequence[str] = KEY, *,
                     block_rows: int = S.DEFAULT_BLOCK_ROWS, lagged: DataFrame | None = None) -> DataFrame:
     """acf at lags 1, 2, 5 with the whole-sample mean and denominator."""
-    lagged = lagged if lagged is not None else _lagged_returns(trades, keys, block_rows)
+    lagged = lagged if lagged is not None else lagged_returns(trades, keys, block_rows=block_rows)
     means = lagged.groupBy(*keys).agg(F.avg(_r()).alias("_m"), F.count(_r()).alias("_n"))
     x = lagged.join(means, list(keys))
     c = _r() - F.col("_m")
@@ -249,8 +250,10 @@ def bootstrap_mean_ci(trades: DataFrame, keys: Sequence[str] = KEY, *, n_iter: i
     per (key, replicate). Draws are seeded by (seed, key, block, chunk), so
     results repeat.
     """
-    rets = trade_positions(returns_only(trades).select(*keys, "seq", "PctGain"), keys)
-    counts = rets.groupBy(*keys).agg(F.max(S.POS).alias("_n"))
+    base = returns_only(trades)
+    carried = [c for c in (S.POS, S.SINGLE) if c in base.columns]
+    rets = ensure_positions(base.select(*keys, "seq", "PctGain", *carried), keys)
+    counts = rets.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     chunk_starts = F.sequence(F.lit(0), F.lit(n_iter - 1), F.lit(REPLICATES_PER_TASK))
     blocked = (rets.join(counts, list(keys))
                .withColumn("_blk", S.block_of(F.col(S.POS), block_rows))

@@ -26,7 +26,8 @@ HEALTH_COLUMNS = [
     "acf_lag1", "acf_lag2", "acf_lag5", "bootstrap_mean", "ci_lower", "ci_upper"]
 
 
-def _tests(returns: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
+def _tests(returns: DataFrame, keys: Sequence[str], block_rows: int,
+           lagged: DataFrame | None = None) -> DataFrame:
     """t, Wilcoxon, binomial, Jarque-Bera and runs results per key."""
     R = F.col("PctGain")
     agg = returns.groupBy(*keys).agg(
@@ -38,7 +39,8 @@ def _tests(returns: DataFrame, keys: Sequence[str], block_rows: int) -> DataFram
                       I.binom_p(F.col("_n"), F.col("_k")).alias("binom_pval"),
                       jb.alias("jb_stat"), jbp.alias("jb_pval"))
     wil = I.wilcoxon_test(returns, keys).select(*keys, "wilcoxon_stat", "wilcoxon_pval")
-    runs = I.runs_test(returns, keys, block_rows=block_rows).select(*keys, "runs", "runs_z", "runs_pval")
+    runs = I.runs_test(returns, keys, block_rows=block_rows, lagged=lagged).select(
+        *keys, "runs", "runs_z", "runs_pval")
     return base.join(wil, list(keys), "left").join(runs, list(keys), "left")
 
 
@@ -46,10 +48,12 @@ def health_check(returns: DataFrame, keys: Sequence[str] = KEY, *, n_iter: int =
                  block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """All 25 health metrics per key."""
     returns = S.reuse(returns.select(*keys, "seq", "PctGain"))
+    # The returns in seq order, with their lags, serve runs, autocorrelation and bootstrap.
+    lagged = S.reuse(I.lagged_returns(returns, keys, block_rows=block_rows))
     summary = P.summary_metrics(returns, keys)
-    tests = _tests(returns, keys, block_rows)
-    acf = I.autocorrelation(returns, keys, block_rows=block_rows)
-    boot = I.bootstrap_mean_ci(returns, keys, n_iter=n_iter, seed=seed).drop("n")
+    tests = _tests(returns, keys, block_rows, lagged)
+    acf = I.autocorrelation(returns, keys, block_rows=block_rows, lagged=lagged)
+    boot = I.bootstrap_mean_ci(lagged, keys, n_iter=n_iter, seed=seed).drop("n")
     out = summary.join(tests, list(keys), "left").join(acf, list(keys), "left").join(boot, list(keys), "left")
     return out.select(*keys, *HEALTH_COLUMNS)
 
