@@ -138,7 +138,7 @@ def test_bootstrap_close_to_exact_resampling(spark):
     assert (again.ci_lower, again.ci_upper) == (r.ci_lower, r.ci_upper)
 
 
-def test_bootstrap_split_series_close_to_reference(spark):
+def test_bootstrap_split_series_close_to_numpy_resampling(spark):
     rng = np.random.default_rng(5)
     values = rng.normal(0.002, 0.02, 300)
     r = one(I.bootstrap_mean_ci(returns(spark, values), block_rows=64))
