@@ -81,6 +81,17 @@ def test_ingest_equity_files(spark):
     assert [(r.file_id, r.missing) for r in quarantine.collect()] == [(3, "Date")]
 
 
+def test_quoted_line_break_stays_in_its_cell(spark):
+    # Made-up trade file whose note cell spans two lines.
+    body = (b'Trade,DateIn,DateOut,Bars,PctGain,Note\n'
+            b'1,2020-01-02,2020-01-03,1,0.5%,"first line\nsecond line"\n'
+            b'2,2020-01-03,2020-01-06,2,-0.2%,plain\n')
+    typed, quarantine = CX.ingest_trades(_files(spark, [(9, "trades", body)]))
+    rows = {r.seq: r for r in typed.collect()}
+    assert quarantine.count() == 0 and sorted(rows) == [1, 2]
+    assert rows[1].extra["Note"] == "first line\nsecond line" and rows[2].Trade == 2
+
+
 def test_ingest_trade_files(spark):
     df = _files(spark, [(5, "trades", TR_GOOD), (5, "trades", TR_NO_GAIN), (6, "trades", TR_BAD_TRADE)])
     typed, quarantine = CX.ingest_trades(df)
