@@ -146,9 +146,9 @@ def test_matrix_counts_are_hypergeometric(spark):
 
 
 def test_line_fingerprints(spark):
-    texts = [prose(n) for n in (1, 2, 5, 63, 64, 999)] + ["a " * 32000]
+    texts = [" ".join(map(hex, R.sample(range(10**6), n))) for n in (1, 2, 5, 63, 64, 999, 6000)] + ["a " * 32000]
     frame = spark.createDataFrame([(i, i, 0, t) for i, t in enumerate(texts)], "_id long, _text long, _at int, text string")
-    hashes = frame.select("_id", F.explode(fuzzy_lines.words_of("text")).alias("w")).select("_id", F.xxhash64("w").alias("h")).collect()
+    hashes = frame.select("_id", F.explode(F.array_distinct(fuzzy_lines.word_hashes("text"))).alias("h")).collect()
     by = defaultdict(list)
     for r in hashes:
         by[r._id].append(r.h)

@@ -2,7 +2,7 @@
 
 Lines are reduced to their words and get a SimHash fingerprint of them.
 Fingerprints with few different bits agree in whole blocks of bits, so lines are
-joined on those blocks; pairs are then checked by edit distance. Of each connected
+joined on those blocks; pairs are then checked by their edit distance in words. Of each connected
 group of lines one occurrence stays. All steps are DataFrame operations.
 """
 
@@ -36,21 +36,33 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
+def word_hashes(text: Column | str) -> Column:
+    return F.transform(words_of(text), lambda w: F.xxhash64(w))
+
+
+def word_signs(text: Column | str) -> Column:
+    """The text with one character for each word, so that edits are counted in words. A word's
+    hash picks one of 49,152 characters; two different words seldom share one."""
+    code = F.transform(word_hashes(text), lambda h: F.lpad(F.hex(F.pmod(h, F.lit(0xC000)) + 0x1000), 4, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line: where it is (PLACE) and its ``text``."""
     return docs.select("_id", "_text", F.posexplode(F.regexp_extract_all("text", F.lit(LINE), F.lit(0))).alias("_at", "text"))
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
-    """PLACE, n (words), ``line`` (a hash of the words in order) and ``code`` (their SimHash:
-    a bit is set if more than half of the words' hashes have it).
+    """PLACE, n (different words), ``line`` (a hash of the text) and ``code`` (a SimHash: a bit
+    is set if more than half of the different words' hashes have it).
 
+    Each word counts once, or a few very common ones would make most lines look alike.
     Sixteen sums hold the 64 counts of set bits, four in each.
     """
-    words = lines.select(*PLACE, F.posexplode(words_of("text")).alias("i", "word")).select(*PLACE, "i", F.xxhash64("word").alias("h"))
-    counts = words.groupBy(*PLACE).agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("h", "i")).alias("line"),
-        *[F.sum(F.shiftrightunsigned("h", j).bitwiseAND(F.lit(LANES))).alias(f"c{j}") for j in range(16)])
+    line = F.xxhash64(F.btrim(F.lower("text"), F.lit("\n"))).alias("line")
+    words = lines.select(*PLACE, line, F.explode(F.array_distinct(word_hashes("text"))).alias("h"))
+    counts = words.groupBy(*PLACE, "line").agg(F.count(F.lit(1)).alias("n"), *[
+        F.sum(F.shiftrightunsigned("h", j).bitwiseAND(F.lit(LANES))).alias(f"c{j}") for j in range(16)])
     half, code = F.floor(F.col("n") / 2), F.lit(0).cast("long")
     low = LANES >> 16
     for j in range(16):
@@ -78,46 +90,20 @@ def _near_codes(codes: DataFrame) -> DataFrame:
         F.col("a.code").alias("a"), F.col("b.code").alias("b")).distinct()
 
 
-def _shared_start(a: Column, b: Column) -> Column:
-    """Length of what two strings have in common at their start, up to 65,535 characters."""
-    steps = F.array(*[F.lit(1 << i) for i in range(15, -1, -1)])
-    longest = F.least(F.length(a), F.length(b))
-    return F.aggregate(steps, F.lit(0), lambda n, s: F.when(
-        (n + s <= longest) & (F.substring(a, n + 1, s) == F.substring(b, n + 1, s)), n + s).otherwise(n))
-
-
 def similar(a: str, b: str, similarity: float) -> Column:
     """Whether the edit distance of columns ``a`` and ``b`` is at most 1 - ``similarity`` of
-    the longer length. What they share at both ends is left out, and a narrow band is tried
-    before the whole width."""
+    the longer length."""
     most = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9).cast("int")
-
-    def middle(x: Column) -> Column:
-        """x: a, b"""
-        start = _shared_start(x["a"], x["b"])
-        return F.struct(F.substring(x["a"], start + 1, F.length(x["a"])).alias("a"),
-                        F.substring(x["b"], start + 1, F.length(x["b"])).alias("b"))
-
-    def turned(x: Column) -> Column:
-        return F.struct(F.reverse(x["a"]).alias("a"), F.reverse(x["b"]).alias("b"))
-
-    def near(x: Column) -> Column:
-        band = F.call_function("levenshtein", x["a"], x["b"], F.least(most, F.lit(16)))
-        return (band >= 0) | (F.call_function("levenshtein", x["a"], x["b"], most) >= 0)
-
-    # Each one-element transform makes its result once for all its uses.
-    pair = F.array(F.struct(F.col(a).alias("a"), F.col(b).alias("b")))
-    left = F.transform(F.transform(F.transform(pair, middle), turned), middle)
-    return (F.abs(F.length(a) - F.length(b)) <= most) & F.transform(left, near)[0]
+    return (F.abs(F.length(a) - F.length(b)) <= most) & (F.call_function("levenshtein", F.col(a), F.col(b), most) >= 0)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` without repeated lines, in their columns and with the rest of each text unchanged.
 
-    Lines are linked if their words are equal, or have fingerprints within MAX_BITS and an
-    edit similarity (1 - distance / longer length) of at least ``similarity``. Of each
+    Lines are linked if they are equal but for capitals, or have fingerprints within MAX_BITS and an
+    edit similarity in words (1 - distance / longer length) of at least ``similarity``. Of each
     connected group the first occurrence by (doc_id, line) stays. Lines of fewer than
-    ``min_words`` words always stay. A document that is left without words is dropped; null
+    ``min_words`` different words always stay. A document that is left without words is dropped; null
     texts and texts that lose no line stay as they are. Rows that repeat both doc_id and text
     are treated alike.
     """
@@ -142,7 +128,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
         F.broadcast(wanted.select(bucket.alias("_bucket")).distinct()), "_bucket", "left_semi")
     found = _lines(some).alias("t").join(wanted.alias("w"), (F.col("t._text") == F.col("w._text")) & (
         F.col("t._at") == F.col("w._at")) & F.col("t._id").eqNullSafe(F.col("w._id")))
-    texts = written(found.groupBy("line").agg(F.min(F.array_join(words_of("text"), " ")).alias("words")), "line-words")
+    texts = written(found.groupBy("line").agg(F.min(word_signs("text")).alias("words")), "line-words")
     links = (pairs.select("src", "dst").join(texts.select(F.col("line").alias("src"), F.col("words").alias("a")), "src")
              .join(texts.select(F.col("line").alias("dst"), F.col("words").alias("b")), "dst")
              .repartition("src", "dst").where(similar("a", "b", similarity)).select("src", "dst"))
