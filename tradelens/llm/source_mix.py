@@ -64,13 +64,13 @@ def _cuts(rows: DataFrame, rest: dict[str, float]) -> dict[str, tuple[int, list[
     in their order, each that still fits is taken, and then one more if that comes nearer. So a
     source misses its target by half of its longest document at most.
     """
-    spark = rows.sparkSession
+    spark = rows.sparkSession  # ranges are one row for each source, made here: safe to broadcast
     ranges = {s: (0, 1 << KEY_BITS, r) for s, r in rest.items() if r > 0}
     found, out = {}, {s: (0, []) for s in rest}
     while ranges:
         step = {s: max(1, (b - a) // BLOCKS) for s, (a, b, _) in ranges.items()}
         now = spark.createDataFrame([(s, a, b, step[s]) for s, (a, b, _) in ranges.items()], "_source string, low long, high long, step long")
-        sums = (rows.join(now, "_source").where("key >= low and key < high")
+        sums = (rows.join(F.broadcast(now), "_source").where("key >= low and key < high")
                 .groupBy("_source", F.expr("(key - low) div step").alias("bin")).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")))
         bins: dict[str, list] = {s: [] for s in ranges}
         for row in sums.collect():  # at most BLOCKS + 1 rows for a source
@@ -95,7 +95,7 @@ def _cuts(rows: DataFrame, rest: dict[str, float]) -> dict[str, tuple[int, list[
                 found[source] = (a, b, left)
     if found:
         now = spark.createDataFrame([(s, a, b) for s, (a, b, _) in found.items()], "_source string, low long, high long")
-        near = (rows.join(now, "_source").where("key >= low and key < high and size > 0")
+        near = (rows.join(F.broadcast(now), "_source").where("key >= low and key < high and size > 0")
                 .groupBy("_source", "key").agg(F.sum("size").alias("size")).orderBy("_source", "key"))
         chosen: dict[str, list[int]] = {s: [] for s in found}
         left = {s: r for s, (_, _, r) in found.items()}
