@@ -212,16 +212,16 @@ def _verdict(spark, pre_pf, post_pf, sig_pre, sig_post, conc, dd_wr, pk_wr):
 
 def test_verdict_flags_fire_alone(spark):
     robust = _verdict(spark, 2.0, 1.8, False, False, 0.3, 0.5, 0.55)
-    assert robust.verdict == "ROBUST" and robust.detail.startswith("Strategy shows consistent")
+    assert robust.verdict == "ROBUST" and robust.detail == FR.NO_WARNING
     pf = _verdict(spark, 3.0, 1.0, False, False, 0.3, 0.5, 0.55)
     assert (pf.verdict, pf.pf_flag, pf.sig_flag, pf.conc_flag, pf.dip_flag) == ("FRAGILE", True, False, False, False)
-    assert pf.detail == "Strategy shows fragility: Profit factor drops 67% after removing top 5% outliers."
+    assert pf.detail == "profit factor 1.00 without the best 5% of trades, 3.00 with them"
     sig = _verdict(spark, 2.0, 1.8, True, False, 0.3, 0.5, 0.55)
     assert sig.sig_flag and not (sig.pf_flag or sig.conc_flag or sig.dip_flag)
     conc = _verdict(spark, 2.0, 1.8, False, False, 0.625, 0.5, 0.55)
-    assert conc.conc_flag and conc.detail.endswith("Best year contributes 62% of total profit.")
+    assert conc.conc_flag and conc.detail == "62% of all profit from one year"
     dip = _verdict(spark, math.inf, 1.0, False, False, 0.3, 0.3, 0.5)
-    assert dip.dip_flag and not dip.pf_flag and dip.detail.endswith("Win rate drops 20% during drawdowns.")
+    assert dip.dip_flag and not dip.pf_flag and dip.detail == "30% of trades won in a drawdown, 50% at a peak"
 
 
 def test_default_regimes_when_calendar_missing(spark, tmp_path):
@@ -230,3 +230,9 @@ def test_default_regimes_when_calendar_missing(spark, tmp_path):
                  for r in regimes(spark, str(tmp_path)).collect())
     assert cal == [("Bear 2022", "2022-01-01", "2022-10-31"), ("COVID 2020", "2020-02-01", "2020-06-30"),
                    ("GFC 2008", "2007-10-01", "2009-03-31")]
+
+
+def test_reasons_are_joined(spark):
+    both = _verdict(spark, 3.0, 1.0, True, False, 0.3, 0.5, 0.55)
+    assert both.detail.split("; ") == ["profit factor 1.00 without the best 5% of trades, 3.00 with them",
+                                       "mean return differs from zero only thanks to the best 5% of trades"]

@@ -101,15 +101,17 @@ def runs_test(trades: DataFrame, keys: Sequence[str] = KEY, *,
     change = (F.col("_lag1").isNotNull() & ((F.col("PctGain") > 0) != (F.col("_lag1") > 0))).cast("long")
     agg = lagged.groupBy(*keys).agg(F.count(_r()).alias("n"), F.count_if(_r() > 0).alias("_n1"),
                                     F.sum(change).alias("_changes"))
+    # A key whose returns are all null has no lagged row, but a result.
+    agg = trades.select(*keys).distinct().join(agg, list(keys), "left").fillna(0, ["n", "_n1", "_changes"])
     return agg.select(*keys, *runs_columns(F.col("n"), F.col("_n1"), F.col("_changes")))
 
 
 def runs_columns(n: Column, n1: Column, changes: Column) -> list[Column]:
     n0 = n - n1
-    a = 2.0 * n1 * n0
+    a = 2.0 * n1.cast("double") * n0.cast("double")
     nd = n.cast("double")
-    expected = 1 + a / nd
-    var = a * (a - nd) / (nd * nd * (nd - 1))
+    expected = 1 + F.try_divide(a, nd)
+    var = F.try_divide(a * (a - nd), nd * nd * (nd - 1))
     ok = (n >= 2) & (n1 > 0) & (n0 > 0) & (var > 0)
     runs = F.when(n >= 2, 1 + changes).cast("long")
     z = F.when(ok, (runs - expected) / F.sqrt(var))
@@ -126,7 +128,7 @@ def autocorrelation(trades: DataFrame, keys: Sequence[str] = KEY, *,
     aggs = [F.sum(c * c).alias("_den"), F.first("_n").alias("_n")]
     for k in ACF_LAGS:
         aggs.append(F.sum(c * (F.col(f"_lag{k}") - F.col("_m"))).alias(f"_num{k}"))
-    agg = x.groupBy(*keys).agg(*aggs)
+    agg = trades.select(*keys).distinct().join(x.groupBy(*keys).agg(*aggs), list(keys), "left")
     return agg.select(*keys, *[
         F.when((F.col("_n") > k) & (F.col("_den") != 0),
                F.coalesce(F.col(f"_num{k}"), F.lit(0.0)) / F.col("_den")).alias(f"acf_lag{k}")
@@ -162,7 +164,7 @@ def wilcoxon_test(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
         F.sum(F.col("_npos") * F.col("_rank")).alias("_wplus"),
         F.sum(F.col("_t") ** 3 - F.col("_t")).alias("_tie"),
         F.max("_t").alias("_maxt"))
-    m = F.col("m")
+    m = F.col("m").cast("double")  # its powers leave the range of a long
     total = m * (m + 1) / 2.0
     t_stat = F.least(F.col("_wplus"), total - F.col("_wplus"))
     per = per.withColumn("wilcoxon_stat", t_stat)
