@@ -188,6 +188,27 @@ def test_edit_similarity(spark):
         assert r.ok == (distance(r.a, r.b) <= math.floor(max(len(r.a), len(r.b)) * 0.2 + 1e-9)), (r.a, r.b)
 
 
+def test_pivots_lose_no_link_between_lines(spark):
+    # Made up for the test: chains of variants of a few long lines.
+    texts = []
+    for base in range(4):
+        words = [f"{base}w{i}" for i in range(200)]
+        for i in range(40):
+            words = [f"{base}v{i}" if R.random() < 0.005 else w for w in words]
+            texts.append(" ".join(words))
+    texts = sorted(set(texts))
+    frame = spark.createDataFrame([(i, t, "a", "clash", 1) for i, t in enumerate(texts)], DDL)
+    places = frame.select(F.col("doc_id").alias("_id"), F.lit(0).cast("long").alias("_text"), F.lit(0).alias("_at"), "text")
+    code = {r._id: r.code for r in fuzzy_lines.fingerprints(places).collect()}
+
+    def linked(i, j):
+        differ = sum(a != b for a, b in zip(texts[i].split(), texts[j].split()))
+        return ((code[i] ^ code[j]) & (1 << 64) - 1).bit_count() <= fuzzy_lines.MAX_BITS and differ <= 40
+    groups = groups_of([(i, j) for i in code for j in code if j <= i and linked(i, j)])
+    assert 4 < len(set(groups.values())) < len(texts) / 2
+    assert {r.doc_id for r in fuzzy_lines.drop_repeated_lines(frame).collect()} == set(groups.values())
+
+
 def groups_of(edges):
     near = defaultdict(set)
     for a, b in edges:

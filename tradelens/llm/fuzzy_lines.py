@@ -53,14 +53,16 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
-    """PLACE, n (different words), ``line`` (a hash of the text) and ``code`` (a SimHash: a bit
-    is set if more than half of the different words' hashes have it).
+    """PLACE, n (different words), ``line`` (a hash of the words in order) and ``code`` (a SimHash: a
+    bit is set if more than half of the different words' hashes have it).
 
     Each word counts once, or a few very common ones would make most lines look alike.
     Sixteen sums hold the 64 counts of set bits, four in each.
     """
-    line = F.xxhash64(F.btrim(F.lower("text"), F.lit("\n"))).alias("line")
-    words = lines.select(*PLACE, line, F.explode(F.array_distinct(word_hashes("text"))).alias("h"))
+    # Hashed before the words become rows, or each word would hash its line again.
+    hashed = lines.select(*PLACE, word_hashes("text").alias("hashes")).select(
+        *PLACE, F.xxhash64("hashes").alias("line"), F.array_distinct("hashes").alias("hashes"))
+    words = hashed.select(*PLACE, "line", F.explode("hashes").alias("h"))
     counts = words.groupBy(*PLACE, "line").agg(F.count(F.lit(1)).alias("n"), *[
         F.sum(F.shiftrightunsigned("h", j).bitwiseAND(F.lit(LANES))).alias(f"c{j}") for j in range(16)])
     half, code = F.floor(F.col("n") / 2), F.lit(0).cast("long")
@@ -74,8 +76,13 @@ def fingerprints(lines: DataFrame) -> DataFrame:
     return counts.select(*PLACE, "n", "line", code.alias("code"))
 
 
-def _near_codes(codes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different fingerprints with at most MAX_BITS different bits, a < b."""
+def _near(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_BITS
+
+
+def _buckets(kinds: DataFrame) -> DataFrame:
+    """(key, line, code, pivot) of all lines that share a key with another line. Fingerprints with at
+    most MAX_BITS different bits share a key; ``pivot`` is one line of the key's bucket."""
     parts, at = [], 0
     for bits in BLOCKS:
         parts.append(((1 << bits) - 1) << at)
@@ -83,11 +90,26 @@ def _near_codes(codes: DataFrame) -> DataFrame:
     kept = [a | b for a, b in combinations(parts, len(BLOCKS) - MAX_BITS)]
     keys = F.array(*[F.pmod(F.xxhash64(F.lit(i), F.col("code").bitwiseAND(F.lit(_signed(m)))), F.lit(1 << 32))
                      for i, m in enumerate(kept)])
-    sent = codes.select("code", F.explode(keys).alias("key"))
-    a, b = sent.alias("a"), sent.alias("b")
-    near = F.bit_count(F.col("a.code").bitwiseXOR(F.col("b.code"))) <= MAX_BITS
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.code") < F.col("b.code")) & near).select(
-        F.col("a.code").alias("a"), F.col("b.code").alias("b")).distinct()
+    sent = kinds.select("line", "code", F.explode(keys).alias("key"))
+    pivots = sent.groupBy("key").agg(F.min(F.struct("line", "code")).alias("pivot"), F.count(F.lit(1)).alias("size"))
+    return sent.join(pivots.where("size > 1").drop("size"), "key")
+
+
+def _pairs_to_pivots(buckets: DataFrame) -> DataFrame:
+    """(src, dst): each line with the pivots near it, at most one for each of its keys."""
+    return buckets.where((F.col("line") != F.col("pivot.line")) & _near("code", "pivot.code")).select(
+        F.col("line").alias("src"), F.col("pivot.line").alias("dst")).distinct()
+
+
+def _pairs_between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(src, dst): all pairs of near lines that ``groups`` (node, component) does not connect yet."""
+    own = (buckets.join(groups.withColumnRenamed("node", "line"), "line", "left")
+           .select("key", "line", "code", F.coalesce("component", "line").alias("component")))
+    mixed = own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_ = own.join(mixed.select("key"), "key", "left_semi")
+    a, b = open_.alias("a"), open_.alias("b")
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
+                  & _near("a.code", "b.code")).select(F.col("a.line").alias("src"), F.col("b.line").alias("dst")).distinct()
 
 
 def similar(a: str, b: str, similarity: float) -> Column:
@@ -97,42 +119,46 @@ def similar(a: str, b: str, similarity: float) -> Column:
     return (F.abs(F.length(a) - F.length(b)) <= most) & (F.call_function("levenshtein", F.col(a), F.col(b), most) >= 0)
 
 
+def _similar_pairs(pairs: DataFrame, kinds: DataFrame, keyed: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` whose lines have the edit similarity. Only documents that may hold such
+    lines are read again, for the lines' words."""
+    pairs = written(pairs, "line-pairs")
+    lines = pairs.select(F.col("src").alias("line")).union(pairs.select("dst")).distinct()
+    wanted = written(kinds.join(lines, "line").select("line", "first.*"), "line-places")
+    bucket = F.pmod("_text", F.lit(FILTER))
+    some = keyed.withColumn("_bucket", bucket).join(
+        F.broadcast(wanted.select(bucket.alias("_bucket")).distinct()), "_bucket", "left_semi")
+    found = _lines(some).alias("t").join(wanted.alias("w"), (F.col("t._text") == F.col("w._text")) & (
+        F.col("t._at") == F.col("w._at")) & F.col("t._id").eqNullSafe(F.col("w._id")))
+    texts = written(found.groupBy("line").agg(F.min(word_signs("text")).alias("words")), "line-words")
+    return (pairs.join(texts.select(F.col("line").alias("src"), F.col("words").alias("a")), "src")
+            .join(texts.select(F.col("line").alias("dst"), F.col("words").alias("b")), "dst")
+            .repartition("src", "dst").where(similar("a", "b", similarity)).select("src", "dst"))
+
+
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` without repeated lines, in their columns and with the rest of each text unchanged.
 
-    Lines are linked if they are equal but for capitals, or have fingerprints within MAX_BITS and an
-    edit similarity in words (1 - distance / longer length) of at least ``similarity``. Of each
+    Lines are linked if they have the same words in the same order, or fingerprints within MAX_BITS
+    and an edit similarity in words (1 - distance / longer length) of at least ``similarity``. Of each
     connected group the first occurrence by (doc_id, line) stays. Lines of fewer than
     ``min_words`` different words always stay. A document that is left without words is dropped; null
     texts and texts that lose no line stay as they are. Rows that repeat both doc_id and text
     are treated alike.
+
+    Lines are first compared with one pivot for each key of theirs, which connects most of a large
+    group; then all near lines that are still in different groups are compared. So no link between
+    groups is lost, and a group of many near copies takes few comparisons.
     """
     keyed = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_text", F.xxhash64("text"))
     lines = written(fingerprints(_lines(keyed)).where(F.col("n") >= min_words).drop("n"), "lines")
     kinds = written(lines.groupBy("line", "code").agg(
         F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")), "line-kinds")
 
-    # Different lines with near or equal fingerprints.
-    codes = kinds.groupBy("code").agg(F.count(F.lit(1)).alias("lines"))
-    near = _near_codes(codes).union(codes.where("lines > 1").select("code", "code"))
-    ends = kinds.select("code", "line", "first")
-    pairs = (near.join(ends.select(F.col("code").alias("a"), F.col("line").alias("src"), F.col("first").alias("src_at")), "a")
-             .join(ends.select(F.col("code").alias("b"), F.col("line").alias("dst"), F.col("first").alias("dst_at")), "b")
-             .where((F.col("a") != F.col("b")) | (F.col("src") < F.col("dst"))).select("src", "src_at", "dst", "dst_at"))
-    pairs = written(pairs, "line-pairs")
-
-    # Only documents that may hold such lines are read again, for the lines' words.
-    wanted = pairs.select(F.col("src").alias("line"), "src_at.*").union(pairs.select("dst", "dst_at.*")).distinct()
-    bucket = F.pmod("_text", F.lit(FILTER))
-    some = keyed.withColumn("_bucket", bucket).join(
-        F.broadcast(wanted.select(bucket.alias("_bucket")).distinct()), "_bucket", "left_semi")
-    found = _lines(some).alias("t").join(wanted.alias("w"), (F.col("t._text") == F.col("w._text")) & (
-        F.col("t._at") == F.col("w._at")) & F.col("t._id").eqNullSafe(F.col("w._id")))
-    texts = written(found.groupBy("line").agg(F.min(word_signs("text")).alias("words")), "line-words")
-    links = (pairs.select("src", "dst").join(texts.select(F.col("line").alias("src"), F.col("words").alias("a")), "src")
-             .join(texts.select(F.col("line").alias("dst"), F.col("words").alias("b")), "dst")
-             .repartition("src", "dst").where(similar("a", "b", similarity)).select("src", "dst"))
-    groups = connected_components(links)
+    buckets = written(_buckets(kinds), "line-buckets")
+    stars = connected_components(_similar_pairs(_pairs_to_pivots(buckets), kinds, keyed, similarity))
+    between = _similar_pairs(_pairs_between_groups(buckets, stars), kinds, keyed, similarity)
+    groups = connected_components(stars.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(between))
 
     # The first occurrence of each group, for all lines that occur more than once.
     grouped = kinds.join(groups.withColumnRenamed("node", "line"), "line", "left")
