@@ -68,8 +68,8 @@ def drawdown_averages(dd: DataFrame, keys: Sequence[str] = KEY, *,
 
 
 def _dd_avg_252(df: DataFrame, w) -> DataFrame:
-    df = S.with_prefix_sums(df, w, {"dd": F.col("drawdown")})
-    return S.drop_prefix_sums(df.withColumn("dd_avg_252", S.window_mean("dd", w, TRADING_DAYS)))
+    df = S.with_window_values(df, w, {"dd": F.col("drawdown")})
+    return S.drop_window_values(df.withColumn("dd_avg_252", S.window_mean("dd", w, TRADING_DAYS)))
 
 
 def _band_quantiles(lower_q: float, upper_q: float, window: int):
@@ -113,9 +113,9 @@ def rolling_cagr(series: DataFrame, keys: Sequence[str] = KEY, *,
 
 
 def _with_mas(df: DataFrame, w) -> DataFrame:
-    df = S.with_prefix_sums(df, w, {"eq": F.col("equity")})
+    df = S.with_window_values(df, w, {"eq": F.col("equity")})
     cols = {f"ma_{n}": S.window_mean("eq", w, n) for n in MA_WINDOWS}
-    return S.drop_prefix_sums(df.withColumns(cols)).withColumn("ma_avg", _ma_avg(list(cols)))
+    return S.drop_window_values(df.withColumns(cols)).withColumn("ma_avg", _ma_avg(list(cols)))
 
 
 def _ma_avg(names: Sequence[str]) -> Column:
@@ -134,19 +134,19 @@ def _bollinger(df: DataFrame, w, n_std: float, *, linear: bool = True, log: bool
     df = _with_mas(df, w)
     frame = w.rowsBetween(1 - BB_STD_WINDOW, 0)
     if linear:
-        df = S.with_prefix_sums(df, w, {"mavg": F.col("ma_avg")})
+        df = S.with_window_values(df, w, {"mavg": F.col("ma_avg")})
         sd = F.when(S.window_full("mavg", w, BB_STD_WINDOW), F.stddev_pop("ma_avg").over(frame))
         df = df.withColumn("bb_std", sd).withColumns({
             "bb_upper": F.col("ma_avg") + n_std * F.col("bb_std"),
             "bb_lower": F.col("ma_avg") - n_std * F.col("bb_std")})
     if log:
         m = F.when(F.col("ma_avg") > 0, F.log(F.col("ma_avg")))
-        df = S.with_prefix_sums(df.withColumn("_m", m), w, {"mlog": F.col("_m")})
+        df = S.with_window_values(df.withColumn("_m", m), w, {"mlog": F.col("_m")})
         sdl = F.when(S.window_full("mlog", w, BB_STD_WINDOW), F.stddev_pop("_m").over(frame))
         df = df.withColumn("bb_std_log", sdl).withColumns({
             "bb_upper_log": F.exp(F.col("_m") + n_std * F.col("bb_std_log")),
             "bb_lower_log": F.exp(F.col("_m") - n_std * F.col("bb_std_log"))}).drop("_m")
-    return S.drop_prefix_sums(df)
+    return S.drop_window_values(df)
 
 
 BOLLINGER_LOOKBACK = max(MA_WINDOWS) - 1 + BB_STD_WINDOW - 1
@@ -185,8 +185,8 @@ def _volatility(df: DataFrame, w) -> DataFrame:
     ratio = F.try_divide(F.col("equity"), prev)
     df = df.withColumn("log_return", F.when(ratio > 0, F.log(ratio)))
     ann = math.sqrt(TRADING_DAYS)
-    df = S.with_prefix_sums(df, w, {"lr": F.col("log_return")}, squares=True)
-    return S.drop_prefix_sums(df.withColumns({f"vol_{n}": S.window_stddev_samp("lr", w, n) * ann
+    df = S.with_window_values(df, w, {"lr": F.col("log_return")})
+    return S.drop_window_values(df.withColumns({f"vol_{n}": S.window_stddev_samp("lr", w, n) * ann
                                               for n in VOL_WINDOWS}))
 
 

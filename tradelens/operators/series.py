@@ -230,47 +230,34 @@ def rolling_groups(df: DataFrame, keys: Sequence[str], lookback: int, *,
             .drop("_home"))
 
 
-def with_prefix_sums(df: DataFrame, w: WindowSpec, cols: dict[str, Column], *, squares: bool = False) -> DataFrame:
-    """Add running non-null count and sum (and sum of squares) of each column from
-    the first row of the window partition; each is O(1) per row."""
+def with_window_values(df: DataFrame, w: WindowSpec, cols: dict[str, Column]) -> DataFrame:
+    """Keep each column's value and its running non-null count for the ``window_`` functions."""
     cum = w.rowsBetween(Window.unboundedPreceding, 0)
     out = {}
     for name, col in cols.items():
+        out[f"_{name}__v"] = col
         out[f"_{name}__n"] = F.count(col).over(cum)
-        out[f"_{name}__s"] = F.sum(col).over(cum)
-        if squares:
-            out[f"_{name}__q"] = F.sum(col * col).over(cum)
     return df.withColumns(out)
 
 
-def _window_parts(name: str, w: WindowSpec, n: int, field: str) -> Column:
-    cur = F.col(f"_{name}__{field}")
-    return cur - F.coalesce(F.lag(cur, n).over(w), F.lit(0))
-
-
 def window_full(name: str, w: WindowSpec, n: int) -> Column:
-    """Whether the last ``n`` rows all exist and hold a value (needs ``with_prefix_sums``)."""
-    return _window_parts(name, w, n, "n") == n
+    """Whether the last ``n`` rows all exist and hold a value (needs ``with_window_values``)."""
+    count = F.col(f"_{name}__n")
+    return count - F.coalesce(F.lag(count, n).over(w), F.lit(0)) == n
 
 
 def window_mean(name: str, w: WindowSpec, n: int) -> Column:
-    """Mean of the last ``n`` rows from running sums, null unless all ``n`` exist and
-    are non-null. O(1) per row, unlike a sliding frame that re-adds ``n`` values."""
-    return F.when(window_full(name, w, n), _window_parts(name, w, n, "s") / n)
+    """Mean of the last ``n`` rows, null unless all ``n`` exist and are non-null. Only these rows
+    are added up: a value leaves no rounding error behind once it is out of the window."""
+    return F.when(window_full(name, w, n), F.avg(f"_{name}__v").over(w.rowsBetween(1 - n, 0)))
 
 
 def window_stddev_samp(name: str, w: WindowSpec, n: int) -> Column:
-    """Sample standard deviation of the last ``n`` rows from running sums of values
-    and squares (``with_prefix_sums(..., squares=True)``); for small-magnitude
-    values such as log returns, where the sums lose no precision. Exactly 0 for a
-    constant run."""
-    s1 = _window_parts(name, w, n, "s")
-    s2 = _window_parts(name, w, n, "q")
-    var = (s2 - s1 * s1 / n) / (n - 1)
-    return F.when(window_full(name, w, n), F.sqrt(F.greatest(var, F.lit(0.0))))
+    """Sample standard deviation of the last ``n`` rows, as ``window_mean``; 0 for a constant run."""
+    return F.when(window_full(name, w, n), F.stddev_samp(f"_{name}__v").over(w.rowsBetween(1 - n, 0)))
 
 
-def drop_prefix_sums(df: DataFrame) -> DataFrame:
+def drop_window_values(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_") and "__" in c[1:]])
 
 

@@ -46,13 +46,13 @@ def base_columns(trades: DataFrame) -> DataFrame:
 
 
 def _band_group(df: DataFrame, w, src: Column, prefix: str, avg_name: str, trade_std: float) -> DataFrame:
-    df = S.with_prefix_sums(df, w, {prefix: src})
+    df = S.with_window_values(df, w, {prefix: src})
     cols = {f"{prefix}_{n}": S.window_mean(prefix, w, n) for n in ROLL_WINDOWS}
-    df = S.drop_prefix_sums(df.withColumns(cols))
+    df = S.drop_window_values(df.withColumns(cols))
     mean = sum((F.col(c) for c in cols), F.lit(0.0)) / len(cols)
     std_name, up, lo = _band_names(avg_name)
-    df = S.with_prefix_sums(df.withColumn(avg_name, mean), w, {"bandsrc": F.col(avg_name)})
-    df = S.drop_prefix_sums(df.withColumn(std_name, F.when(
+    df = S.with_window_values(df.withColumn(avg_name, mean), w, {"bandsrc": F.col(avg_name)})
+    df = S.drop_window_values(df.withColumn(std_name, F.when(
         S.window_full("bandsrc", w, BAND_WINDOW),
         F.stddev_samp(avg_name).over(w.rowsBetween(1 - BAND_WINDOW, 0)))))
     return df.withColumns({up: F.col(avg_name) + trade_std * F.col(std_name),
@@ -89,12 +89,12 @@ def rolling_gain(series: DataFrame, keys: Sequence[str] = KEY, *, trade_std: flo
 
 
 def _gain_avg_group(df, w, trade_std):
-    df = S.with_prefix_sums(df, w, {"gain": F.col("PctGain")})
+    df = S.with_window_values(df, w, {"gain": F.col("PctGain")})
     cols = {f"gain_avg_{n}": S.window_mean("gain", w, n) for n in ROLL_WINDOWS}
-    df = S.drop_prefix_sums(df.withColumns(cols))
-    df = S.with_prefix_sums(df.withColumn("gain_avg", sum((F.col(c) for c in cols), F.lit(0.0)) / len(cols)),
+    df = S.drop_window_values(df.withColumns(cols))
+    df = S.with_window_values(df.withColumn("gain_avg", sum((F.col(c) for c in cols), F.lit(0.0)) / len(cols)),
                             w, {"gavg": F.col("gain_avg")})
-    df = S.drop_prefix_sums(df.withColumn("gain_std", F.when(
+    df = S.drop_window_values(df.withColumn("gain_std", F.when(
         S.window_full("gavg", w, BAND_WINDOW),
         F.stddev_samp("gain_avg").over(w.rowsBetween(1 - BAND_WINDOW, 0)))))
     return df.withColumns({"gain_upper": F.col("gain_avg") + trade_std * F.col("gain_std"),

@@ -34,33 +34,21 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), name, uuid.uuid4().hex)
 
 
-# Largest key written as a single file by one task; larger keys are split.
-MAX_ROWS_PER_FILE = 5_000_000
+# Text is written and read as it is: padding stays, quotes are doubled, times keep microseconds.
+CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_sheet_csv(sheet: DataFrame, path: str, keys: Sequence[str], order: str) -> None:
     """Write one headed UTF-8 CSV per key under ``path/<key>=<value>/``, rows in ``order``.
 
-    When the largest key has at most ``MAX_ROWS_PER_FILE`` rows, rows are
-    hash-partitioned by key, so every key is one file written by one task.
-    Otherwise they are range-partitioned on (keys, order): a very large key
-    becomes consecutive, ordered part files instead of one task's output.
+    A key's file is written by one task, which sorts on disk if its rows don't fit in memory.
     """
     n = int(sheet.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest = sheet.groupBy(*keys).count().agg(F.coalesce(F.max("count"), F.lit(0))).collect()[0][0]
-    if largest <= MAX_ROWS_PER_FILE:
-        parted = sheet.repartition(n, *[F.col(k) for k in keys])
-    else:
-        parted = sheet.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order))
-    (parted.sortWithinPartitions(*keys, order)
-     .drop(order)
-     .write.mode("errorifexists")
-     .option("header", True).option("encoding", "UTF-8")
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-     .partitionBy(*keys).csv(path))
+    (sheet.repartition(n, *[F.col(k) for k in keys]).sortWithinPartitions(*keys, order)
+     .drop(order).write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(*keys).csv(path))
 
 
 def read_sheet_csv(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """Read back a sheet written by ``write_sheet_csv`` with its column types."""
-    return (spark.read.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .schema(schema_ddl).csv(path))
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).schema(schema_ddl).csv(path)
