@@ -36,7 +36,7 @@ class Terms(dict):
     """Buckets of words, remembered: one for the shape, one for the word itself."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 150_000:  # workers are reused: later steps need the memory
             self.clear()
         own = word.lower() if len(word) < 5 else ""
         self[word] = value = zlib.crc32(shape(word).encode("utf-8", "replace")) % TERMS << 16 | (
