@@ -121,6 +121,17 @@ def test_byte_pairs_round_trip(docs, none):
     assert byte_pairs.coding_digest(none, path).count() == 0
 
 
+def test_merges_of_many_pieces_keep_the_library_order():
+    import tiktoken
+    ranks = byte_pairs.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["", "a" * 777, "the" * 3000, " " * 999 + "b", "\n\n  \n", "日本語" * 500]
+    texts += ["".join(R.choice("aabcdet hinors\u00e9 \n1.'日") for _ in range(R.randrange(200))) for _ in range(2000)]
+    for text, ids in zip(texts, byte_pairs.BytePairs(ranks).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+    assert byte_pairs.merge([], ranks) == []
+
+
 def test_shards_are_even_and_gapless(spark, docs, none):
     got = shards.document_places(docs, shards=5).collect()
     assert len(got) == len(ROWS) and {r.law for r in got} == {"rows"}

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from tradelens.llm.words import PartCodes, blocks
 # space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 8  # bits of a rank in the lower bitmap
+MASK = (1 << LEAF) - 1
+REMEMBERED = 400_000  # parts of texts whose ids a worker keeps
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -33,60 +37,80 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece: always the pair of lowest rank is merged, the leftmost first."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
-    after, before = list(range(1, n + 2)), list(range(-1, n))
-    pair = [-1] * n  # the rank of the pair that starts here now; other entries in a bucket are stale
-    buckets: dict[int, list[int]] = {}
+def merge(pieces: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
+    """Token ids of every piece, as little-endian unsigned 32-bit numbers: in each piece the
+    pair of lowest rank is merged first, of equal ranks the leftmost.
+
+    Pieces must not be empty. They lie behind each other in one linked list, so that they
+    share one queue; the entry between two pieces has no successor and joins no pair.
+    """
+    if not pieces:
+        return []
+    data = b"\n".join(pieces) + b"\n"
+    ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1) - 1
+    raw = np.frombuffer(data, np.uint8)
+    single = np.full(256, -1, np.int32)
+    for x in np.unique(raw).tolist():
+        single[x] = ranks[bytes((x,))]
+    codes, where = np.unique(raw[:-1].astype(np.int32) << 8 | raw[1:], return_inverse=True)
+    first = np.append(np.array([ranks.get(bytes(divmod(x, 256)), -1) for x in codes.tolist()], np.int32)[where], np.int32(-1))
+    first[ends] = first[ends - 1] = -1
+    order = np.argsort(first, kind="stable")[np.count_nonzero(first < 0):]
+    used, starts = np.unique(first[order], return_index=True)
+    # Positions by the rank of the pair that starts there; an entry is stale if ``pair`` differs.
+    buckets = {rank: x.tolist() for rank, x in zip(used.tolist(), np.split(order, starts[1:]))}
     leaves: dict[int, int] = {}
-    top = 0
-
-    def push(i: int, rank: int) -> None:
-        nonlocal top
-        if rank in buckets:
-            heappush(buckets[rank], i)
-        else:
-            buckets[rank] = [i]
-            leaves[rank >> LEAF] = leaves.get(rank >> LEAF, 0) | 1 << (rank & (1 << LEAF) - 1)
-            top |= 1 << (rank >> LEAF)
-
-    for i in range(n - 1):
-        rank = ranks.get(piece[i:i + 2])
-        if rank is not None:
-            pair[i] = rank
-            push(i, rank)
+    for rank in buckets:
+        leaves[rank >> LEAF] = leaves.get(rank >> LEAF, 0) | 1 << (rank & MASK)
+    top = sum(1 << high for high in leaves)
+
+    steps = np.arange(1, len(data) + 1, dtype=np.int32)
+    before = array("i", (steps - 2).tobytes())
+    steps[ends] = -1
+    after = array("i", steps.tobytes())
+    pair = array("i", first.tobytes())
+    ids = single[raw]
+    ids[ends] = -1
+    ids = array("i", ids.tobytes())
+    rank_of = ranks.get
     while top:
         high = (top & -top).bit_length() - 1
         low = leaves[high]
-        rank = high << LEAF | (low & -low).bit_length() - 1
+        rank = lowest = high << LEAF | (low & -low).bit_length() - 1
         bucket = buckets[rank]
-        i = heappop(bucket)
+        while bucket and lowest == rank:  # a merge can make a pair of lower rank, which goes first
+            i = heappop(bucket)
+            if pair[i] != rank:
+                continue
+            gone = after[i]
+            end = after[gone]
+            after[i] = end
+            before[end] = i
+            ids[i] = rank
+            ids[gone] = pair[gone] = -1
+            left = before[i]
+            for start, stop in ((i, after[end]), (left, end if after[left] >= 0 else -1)):
+                new = rank_of(data[start:stop], -1) if stop >= 0 else -1
+                pair[start] = new
+                if new < 0:
+                    continue
+                if new in buckets:
+                    heappush(buckets[new], start)
+                else:
+                    buckets[new] = [start]
+                    leaves[new >> LEAF] = leaves.get(new >> LEAF, 0) | 1 << (new & MASK)
+                    top |= 1 << (new >> LEAF)
+                if new < lowest:
+                    lowest = new
         if not bucket:
             del buckets[rank]
-            leaves[high] = low & (low - 1)
+            leaves[high] ^= 1 << (rank & MASK)
             if not leaves[high]:
-                top &= top - 1
-        if pair[i] != rank:
-            continue
-        gone = after[i]
-        end = after[gone]
-        after[i], pair[gone] = end, -1
-        if end < n:
-            before[end] = i
-        for left, stop in ((i, after[end] if end < n else 0), (before[i], end)):
-            if left >= 0:
-                new = ranks.get(piece[left:stop]) if stop else None
-                pair[left] = -1 if new is None else new
-                if new is not None:
-                    push(left, new)
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[piece[i:after[i]]])
-        i = after[i]
-    return ids
+                top ^= 1 << high
+    found = np.frombuffer(ids, np.int32)
+    stops = (4 * np.cumsum(found >= 0)[ends]).tolist()
+    joined = found[found >= 0].astype("<u4").tobytes()
+    return [joined[a:b] for a, b in zip([0, *stops], stops)]
 
 
 class BytePairs:
@@ -97,11 +121,17 @@ class BytePairs:
         self.ranks = ranks
         self.pieces = regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.codes = PartCodes(lambda parts: [self._part(x) for x in parts])
-
-    def _part(self, part: str) -> bytes:
-        ids = [i for piece in self.pieces(part) for i in merge(piece.encode(), self.ranks)]
-        return np.array(ids, "<u4").tobytes()
+        self.codes = PartCodes(self._parts, limit=REMEMBERED)
+
+    def _parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of every part: a piece that is a token stays whole, others are merged."""
+        split = list(map(self.pieces, parts))
+        ids = {x: self.ranks.get(x.encode()) for x in set(chain.from_iterable(split))}
+        open_pieces = [x for x, rank in ids.items() if rank is None]
+        ids = {x: rank.to_bytes(4, "little") for x, rank in ids.items() if rank is not None}
+        for block in blocks(open_pieces, 500_000):
+            ids.update(zip(block, merge([x.encode() for x in block], self.ranks)))
+        return [b"".join(map(ids.__getitem__, x)) for x in split]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
@@ -120,11 +150,11 @@ def coder(rank_file: str) -> BytePairs:
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """Add ``token_ids`` to every row: the ids of its whole ``text`` (null: none) as
     little-endian unsigned 32-bit numbers. An earlier column of that name is replaced."""
-    @F.pandas_udf("binary")
-    def ids(texts):
-        import pandas as pd
+    @F.arrow_udf("binary")
+    def ids(texts: pa.Array) -> pa.Array:
         own = coder(rank_file)
-        return pd.Series([x for block in blocks(t or "" for t in texts) for x in own.encode(block)], dtype=object)
+        encoded = [pa.array(own.encode(block), pa.binary()) for block in blocks(t.as_py() or "" for t in texts)]
+        return pa.concat_arrays(encoded) if encoded else pa.array([], pa.binary())
 
     return docs.withColumn("token_ids", ids(F.col("text")))
 
