@@ -11,6 +11,7 @@ from tradelens.operators import equity as E
 from tradelens.operators import performance as P
 from tradelens.operators import series as S
 from tradelens.operators import trades as T
+from tradelens.operators.similarity import most_similar
 from tradelens.sources.tables import equity_rows, read_table, trade_rows
 
 BREAKDOWN_COLUMNS = ("Strategy", "Symbol", "Side", "Reason")
@@ -91,6 +92,11 @@ def portfolio_curve(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("drawdown", F.col("equity") / F.col("highest_high") - 1))
 
 
+def similar_systems(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five systems whose daily returns move most like each system's own."""
+    return most_similar(daily_returns(equity_rows(spark, base_dir)))
+
+
 def compare_phases(systems: DataFrame, trades: DataFrame, curves: DataFrame, default_start: str) -> DataFrame:
     """One row per system: results before and since its live start, and Welch's t-test of the returns."""
     start = F.coalesce(F.col("live_start").cast("timestamp_ntz"), F.lit(default_start).cast("timestamp_ntz"))
@@ -171,3 +177,14 @@ e AS (SELECT *, 100000 * exp(sum(ln(1 + portfolio_return)) OVER (ORDER BY day))
 h AS (SELECT *, greatest(100000, max(equity) OVER (ORDER BY day)) AS highest_high FROM e)
 SELECT *, equity / highest_high - 1 AS drawdown FROM h
 """
+
+SIMILAR_SYSTEMS_SQL = """
+WITH c AS (SELECT system_id, CAST("Date" AS DATE) AS day, arg_max(equity, ("Date", seq)) AS v
+  FROM equity_curve WHERE equity > 0 AND "Date" IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT system_id, day, v / lag(v) OVER (PARTITION BY system_id ORDER BY day) - 1 AS r FROM c),
+p AS (SELECT a.system_id, b.system_id AS other_id, count(*) AS n_days, corr(a.r, b.r) AS correlation
+  FROM r a JOIN r b ON a.day = b.day AND a.system_id <> b.system_id WHERE a.r IS NOT NULL AND b.r IS NOT NULL GROUP BY 1, 2
+  HAVING count(*) >= 30 AND max(a.r) - min(a.r) > 1e-12 AND max(b.r) - min(b.r) > 1e-12)
+SELECT system_id, row_number() OVER (PARTITION BY system_id ORDER BY round(correlation, 12) DESC, other_id) AS rank,
+  other_id, n_days, correlation FROM p QUALIFY rank <= 5
+"""

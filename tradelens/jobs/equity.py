@@ -24,6 +24,13 @@ def _series(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.equity_positions(equity_rows(spark, base_dir))
 
 
+def _range_series(spark: SparkSession, base_dir: str, start: str, end: str) -> DataFrame:
+    """The rows from ``start`` to ``end``, both taken as midnight, as curves of their own."""
+    d = F.col("Date")
+    return E.equity_positions(equity_rows(spark, base_dir, where=(d >= F.lit(start).cast("timestamp_ntz"))
+                                          & (d <= F.lit(end).cast("timestamp_ntz"))))
+
+
 def _drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.drawdown(_series(spark, base_dir))
 
@@ -167,15 +174,20 @@ def equity_date_slice(spark: SparkSession, base_dir: str, start: str = SLICE_STA
 def equity_slice_recalc(spark: SparkSession, base_dir: str, start: str = SLICE_START,
                         end: str = SLICE_END) -> DataFrame:
     """Drawdowns recomputed as if each curve started at the range start."""
-    d = F.col("Date")
-    rows = equity_rows(spark, base_dir, where=(d >= F.lit(start).cast("timestamp_ntz"))
-                       & (d <= F.lit(end).cast("timestamp_ntz")))
-    return E.drawdown(E.equity_positions(rows)).select(*SERIES_COLS, "highest_high", "drawdown")
+    return E.drawdown(_range_series(spark, base_dir, start, end)).select(*SERIES_COLS, "highest_high", "drawdown")
 
 
 def equity_sheet(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     """All derived equity columns per row."""
-    sheet = E.equity_sheet(_series(spark, base_dir), as_of=as_of)
+    return _sheet_columns(E.equity_sheet(_series(spark, base_dir), as_of=as_of))
+
+
+def equity_sheet_recalc(spark: SparkSession, base_dir: str, start: str = SLICE_START, end: str = SLICE_END) -> DataFrame:
+    """All derived equity columns, recalculated as if each curve began and ended with the range."""
+    return _sheet_columns(E.equity_sheet(_range_series(spark, base_dir, start, end)))
+
+
+def _sheet_columns(sheet: DataFrame) -> DataFrame:
     return sheet.select(*SERIES_COLS, *[c for c in EQUITY_SHEET_COLUMNS if c not in ("Date", "equity")])
 
 
