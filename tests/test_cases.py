@@ -236,3 +236,17 @@ def test_reasons_are_joined(spark):
     both = _verdict(spark, 3.0, 1.0, True, False, 0.3, 0.5, 0.55)
     assert both.detail.split("; ") == ["profit factor 1.00 without the best 5% of trades, 3.00 with them",
                                        "mean return differs from zero only thanks to the best 5% of trades"]
+
+
+def test_approximate_ladder_is_exact_on_short_curves(spark):
+    import numpy as np
+    from tradelens.operators import equity as E
+    short = [-0.05 * i for i in range(10)]
+    long = np.random.default_rng(1).random(30_000).tolist()
+    rows = [(1, x) for x in short] + [(2, -x) for x in long] + [(3, None), (4, -0.5)]
+    got = {(r.system_id, r.percentile): r.drawdown for r in E.drawdown_distribution_approx(
+        spark.createDataFrame(rows, "system_id long, drawdown double")).collect()}
+    assert len(got) == 3 * len(E.DD_LADDER)
+    for p in E.DD_LADDER:
+        assert abs(got[1, p] + 0.45 * p) < 1e-12 and got[4, p] == -0.5
+        assert np.quantile(long, p - 0.01) <= -got[2, p] <= np.quantile(long, min(p + 0.01, 1))

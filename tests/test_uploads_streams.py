@@ -204,3 +204,13 @@ def test_export_stream_keeps_latest_upload(spark, tmp_path):
     assert (got["trades"].file_id, got["trades"].valid, got["trades"].n_rows) == (3, False, 0)
     assert (got["equity"].file_id, got["equity"].valid, got["equity"].n_rows) == (2, True, 2)
     assert got["equity"].first_date == dt.datetime(2020, 1, 1)
+
+
+def test_empty_files_are_quarantined(spark):
+    files = _files(spark, [(1, "equity", b""), (2, "equity", b" \r\n\n"), (3, "trades", b""), (4, "equity", b"Date,Equity\n2020-01-02,5\n")])
+    typed, quarantine = CX.ingest_equity(files)
+    assert [r.file_id for r in typed.collect()] == [4]
+    assert sorted((r.file_id, r.missing) for r in quarantine.collect()) == [(1, "Date"), (2, "Date")]
+    typed, quarantine = CX.ingest_trades(files)
+    assert typed.count() == 0
+    assert [(r.file_id, r.missing) for r in quarantine.collect()] == [(3, "Trade, DateIn, DateOut, Bars, PctGain")]

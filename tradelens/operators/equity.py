@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -317,17 +318,26 @@ def drawdown_distribution(dd: DataFrame, keys: Sequence[str] = KEY,
 
 
 def drawdown_distribution_approx(dd: DataFrame, keys: Sequence[str] = KEY,
-                                 levels: Sequence[float] = DD_LADDER, accuracy: int = 10_000) -> DataFrame:
+                                 levels: Sequence[float] = DD_LADDER, accuracy: int = 10_000, steps: int = 2000) -> DataFrame:
     """The drawdown ladder from a mergeable quantile sketch (``percentile_approx``).
 
     One pass with bounded memory per key, combined map-side: the choice for
-    very long curves. The rank error is at most 1/accuracy of the count.
+    very long curves. The sketch is read at ``steps`` even ranks and each level
+    interpolated between its neighbouring ranks, so curves of fewer rows than
+    that get the exact ladder; on longer ones ranks are off by at most
+    1/steps + 1/accuracy of the count.
     """
-    neg = -F.col("drawdown")
     agg = dd.where(F.col("drawdown").isNotNull()).groupBy(*keys).agg(
-        F.percentile_approx(neg, list(levels), accuracy).alias("_q"))
-    arr = F.arrays_zip(F.array(*[F.lit(float(p)) for p in levels]).alias("percentile"), F.col("_q").alias("q"))
-    return agg.select(*keys, F.inline(arr)).select(*keys, "percentile", (-F.col("q")).alias("drawdown"))
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(-F.col("drawdown"), F.lit(np.linspace(0, 1, steps + 1)), accuracy).alias("_ranks"))
+    x = agg.withColumn("percentile", F.explode(F.array(*[F.lit(float(p)) for p in levels])))
+    place = F.col("percentile") * (F.col("_n") - 1)
+
+    def at(index: Column) -> Column:
+        return F.get("_ranks", F.round((index + 0.5) / F.col("_n") * steps).cast("int"))
+
+    low, high = at(F.floor(place)), at(F.ceil(place))
+    return x.select(*keys, "percentile", (-(low + (high - low) * (place - F.floor(place)))).alias("drawdown"))
 
 
 def current_drawdown_level(dd: DataFrame, ladder: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
