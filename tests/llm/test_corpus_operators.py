@@ -159,14 +159,13 @@ def test_matrix_counts_are_hypergeometric(spark):
 def test_line_fingerprints(spark):
     texts = [" ".join(map(hex, R.sample(range(10**6), n))) for n in (1, 2, 5, 63, 64, 999, 6000)] + ["a " * 32000]
     frame = spark.createDataFrame([(i, i, 0, t) for i, t in enumerate(texts)], "_id long, _text long, _at int, text string")
-    hashes = frame.select("_id", F.explode(F.array_distinct(fuzzy_lines.word_hashes("text"))).alias("h")).collect()
-    by = defaultdict(list)
-    for r in hashes:
-        by[r._id].append(r.h)
-    for r in fuzzy_lines.fingerprints(frame).collect():
-        own = by[r._id]
-        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in own) > len(own))
-        assert r.code % (1 << 64) == want and r.n == len(own)
+    hashes = {r._id: r.h for r in frame.select("_id", fuzzy_lines.word_hashes("text").alias("h")).collect()}
+    for r in fuzzy_lines.fingerprints(frame, fuzzy_lines.word_ranks(frame), 0.8).collect():
+        own, want = hashes[r._id], [0] * 4
+        for h in own:
+            want[h >> 6 & 3] ^= 1 << (h & 63)
+        assert [r[m] % (1 << 64) for m in fuzzy_lines.MARKS] == want and r.n == len(own)
+        assert len(r["keys"]) == min(len(set(zip(own, own[1:]))), len(own) * 2 // 5 + 1)
 
 
 def test_repeated_lines_stay_once(spark, docs, none):
@@ -181,14 +180,16 @@ def test_repeated_lines_stay_once(spark, docs, none):
     assert fuzzy_lines.drop_repeated_lines(none).count() == 0
 
 
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 def test_edit_similarity(spark):
-    def distance(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            last, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        return row[-1]
     pairs = []
     for _ in range(300):
         a = [R.choice("abc") for _ in range(R.randint(0, 40))]
@@ -209,17 +210,33 @@ def test_pivots_lose_no_link_between_lines(spark):
             texts.append(" ".join(words))
     texts = sorted(set(texts))
     frame = spark.createDataFrame([(i, t, "a", "clash", 1) for i, t in enumerate(texts)], DDL)
-    places = frame.select(F.col("doc_id").alias("_id"), F.lit(0).cast("long").alias("_text"), F.lit(0).alias("_at"), "text")
-    code = {r._id: r.code for r in fuzzy_lines.fingerprints(places).collect()}
 
     def linked(i, j):
-        differ = sum(a != b for a, b in zip(texts[i].split(), texts[j].split()))
-        return ((code[i] ^ code[j]) & (1 << 64) - 1).bit_count() <= fuzzy_lines.MAX_BITS and differ <= 40
-    groups = groups_of([(i, j) for i in code for j in code if j <= i and linked(i, j)])
-    assert 4 < len(set(groups.values())) < len(texts) / 2
+        return sum(a != b for a, b in zip(texts[i].split(), texts[j].split())) <= 40
+    groups = groups_of([(i, j) for i in range(len(texts)) for j in range(i + 1) if linked(i, j)])
+    assert 4 <= len(set(groups.values())) < len(texts) / 2
     assert {r.doc_id for r in fuzzy_lines.drop_repeated_lines(frame).collect()} == set(groups.values())
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.5])
+def test_all_lines_of_the_edit_similarity_are_linked(spark, similarity):
+    # Made up for the test: lines of 5 to 40 words, each with variants about as far away as the limit.
+    texts = []
+    for base in range(60):
+        words = [R.choice(("the", "of", f"w{R.randint(0, 300)}")) for _ in range(R.randint(5, 40))]
+        for _ in range(3):
+            other = list(words)
+            for _ in range(R.randint(0, round(len(words) * (1.1 - similarity)))):
+                at = R.randrange(len(other))
+                other[at:at + R.randint(0, 1)] = [f"v{R.randint(0, 300)}"] * R.randint(0, 1)
+            texts.append(other)
+    texts = sorted({tuple(t) for t in texts if len(t) >= 5})
+    frame = spark.createDataFrame([(i, " ".join(t), "a", "clash", 1) for i, t in enumerate(texts)], DDL)
+    groups = groups_of([(i, j) for i, a in enumerate(texts) for j, b in enumerate(texts[:i + 1])
+                        if distance(a, b) <= math.floor(max(len(a), len(b)) * (1 - similarity) + 1e-9)])
+    assert {r.doc_id for r in fuzzy_lines.drop_repeated_lines(frame, similarity=similarity).collect()} == set(groups.values())
+
+
 def groups_of(edges):
     near = defaultdict(set)
     for a, b in edges:

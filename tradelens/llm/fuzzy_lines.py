@@ -1,36 +1,28 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are reduced to their words and get a SimHash fingerprint of them.
-Fingerprints with few different bits agree in whole blocks of bits, so lines are
-joined on those blocks; pairs are then checked by their edit distance in words. Of each connected
-group of lines one occurrence stays. All steps are DataFrame operations.
+Lines are reduced to their words. Two lines with few edits between them share one of their
+rarest word pairs, so lines are joined on those; pairs are then checked by their edit distance
+in words. Of each connected group of lines one occurrence stays. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
 from tradelens.llm.storage import written
 
-MAX_BITS = 3  # different bits of linked fingerprints
-BLOCKS = (13, 13, 13, 13, 12)  # bits; with three different bits, two blocks at least are equal
+RANKS = 1 << 16  # buckets that words are counted in
+MARKS = ["m0", "m1", "m2", "m3"]
 FILTER = 1 << 18  # buckets of the document filter, which is broadcast
-# A line with its line break. Longer lines are compared in parts of so many characters,
-# which hold fewer words than a 16-bit count can take.
+# A line with its line break. Longer lines are compared in parts of so many characters.
 LINE = r"[^\n]{1,65000}\n?|\n"
-LANES = 0x0001000100010001  # a one in each of four 16-bit counts
 PLACE = ["_id", "_text", "_at"]
 
 
-def _signed(bits: int) -> int:
-    """The signed 64-bit number with these bits."""
-    return bits - (1 << 64) if bits >> 63 else bits
-
-
 def words_of(text: Column | str) -> Column:
     """Words and numbers in lower case: what lines are compared by."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
@@ -52,64 +44,76 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("_id", "_text", F.posexplode(F.regexp_extract_all("text", F.lit(LINE), F.lit(0))).alias("_at", "text"))
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """PLACE, n (different words), ``line`` (a hash of the words in order) and ``code`` (a SimHash: a
-    bit is set if more than half of the different words' hashes have it).
+def word_ranks(docs: DataFrame) -> Column:
+    """How common the words of each of RANKS buckets are, as an array of 0 (rare) to 127."""
+    words = docs.select(F.explode(word_hashes("text")).alias("h"))
+    found = dict(words.groupBy(F.pmod("h", F.lit(RANKS)).alias("bucket")).count().collect())
+    ranks = [min(127, int(3 * math.log2(found.get(i, 0) + 1))) for i in range(RANKS)]
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
 
-    Each word counts once, or a few very common ones would make most lines look alike.
-    Sixteen sums hold the 64 counts of set bits, four in each.
-    """
-    # Hashed before the words become rows, or each word would hash its line again.
-    hashed = lines.select(*PLACE, word_hashes("text").alias("hashes")).select(
-        *PLACE, F.xxhash64("hashes").alias("line"), F.array_distinct("hashes").alias("hashes"))
-    words = hashed.select(*PLACE, "line", F.explode("hashes").alias("h"))
-    counts = words.groupBy(*PLACE, "line").agg(F.count(F.lit(1)).alias("n"), *[
-        F.sum(F.shiftrightunsigned("h", j).bitwiseAND(F.lit(LANES))).alias(f"c{j}") for j in range(16)])
-    half, code = F.floor(F.col("n") / 2), F.lit(0).cast("long")
-    low = LANES >> 16
-    for j in range(16):
-        # Raised by the right amount, a count reaches 32768 if it passes half. The highest one
-        # is compared by itself, as it has no room for that.
-        raised = F.col(f"c{j}").bitwiseAND(F.lit((1 << 48) - 1)) + (F.lit(32767) - half) * F.lit(low)
-        high = F.when(F.shiftrightunsigned(f"c{j}", 48) > half, F.lit(_signed(1 << (48 + j)))).otherwise(F.lit(0))
-        code = code.bitwiseOR(F.shiftrightunsigned(raised.bitwiseAND(F.lit(low << 15)), 15 - j)).bitwiseOR(high)
-    return counts.select(*PLACE, "n", "line", code.alias("code"))
-
-
-def _near(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_BITS
-
-
-def _buckets(kinds: DataFrame) -> DataFrame:
-    """(key, line, code, pivot) of all lines that share a key with another line. Fingerprints with at
-    most MAX_BITS different bits share a key; ``pivot`` is one line of the key's bucket."""
-    parts, at = [], 0
-    for bits in BLOCKS:
-        parts.append(((1 << bits) - 1) << at)
-        at += bits
-    kept = [a | b for a, b in combinations(parts, len(BLOCKS) - MAX_BITS)]
-    keys = F.array(*[F.pmod(F.xxhash64(F.lit(i), F.col("code").bitwiseAND(F.lit(_signed(m)))), F.lit(1 << 32))
-                     for i, m in enumerate(kept)])
-    sent = kinds.select("line", "code", F.explode(keys).alias("key"))
-    pivots = sent.groupBy("key").agg(F.min(F.struct("line", "code")).alias("pivot"), F.count(F.lit(1)).alias("size"))
-    return sent.join(pivots.where("size > 1").drop("size"), "key")
-
-
-def _pairs_to_pivots(buckets: DataFrame) -> DataFrame:
-    """(src, dst): each line with the pivots near it, at most one for each of its keys."""
-    return buckets.where((F.col("line") != F.col("pivot.line")) & _near("code", "pivot.code")).select(
-        F.col("line").alias("src"), F.col("pivot.line").alias("dst")).distinct()
 
+def fingerprints(lines: DataFrame, ranks: Column, similarity: float, run: int = 2) -> DataFrame:
+    """PLACE, n (words), ``line`` (a hash of the words in order), MARKS and ``keys`` of all lines with words.
 
-def _pairs_between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """(src, dst): all pairs of near lines that ``groups`` (node, component) does not connect yet."""
-    own = (buckets.join(groups.withColumnRenamed("node", "line"), "line", "left")
-           .select("key", "line", "code", F.coalesce("component", "line").alias("component")))
+    Each word flips one of the 256 bits of MARKS, so an edit changes two bits at most.
+
+    ``keys`` are the line's rarest runs of ``run`` words. An edit changes ``run`` of them at most, so of
+    one more than the allowed edits change, one is in the other line too. As all lines sort their runs
+    in the same order, it is among the other line's keys. ``ranks`` only keeps common runs
+    from being keys; the shared key is there with any ranks.
+    """
+    hashed = lines.select(*PLACE, word_hashes("text").alias("hashes")).where(F.size("hashes") > 0)
+    rank = lambda h: F.get(ranks, F.pmod(h, F.lit(RANKS)).cast("int"))
+    key = lambda low, code: F.call_function("shiftleft", low, F.lit(56)).bitwiseOR(F.shiftrightunsigned(code, 8))
+    if run == 1:
+        runs = F.transform("hashes", lambda h: key(rank(h), h))
+    else:
+        ranked = F.transform("hashes", lambda h: F.struct(h.alias("h"), rank(h).alias("r")))
+        rest = F.size("hashes") - 1
+        runs = F.zip_with(F.slice(ranked, 1, rest), F.slice(ranked, 2, rest),
+                          lambda a, b: key(F.least(a["r"], b["r"]), F.xxhash64(a["h"], b["h"])))
+    most = F.floor(F.size("hashes") * (run * (1 - similarity)) + 1e-9).cast("int") + 1
+    marks = [F.expr(f"aggregate(hashes, 0L, (m, h) -> m ^ shiftleft(if((shiftrightunsigned(h, 6) & 3) = {j}, 1L, 0L), "
+                    "cast(h & 63 as int)))").alias(m) for j, m in enumerate(MARKS)]
+    return hashed.select(*PLACE, F.size("hashes").alias("n"), F.xxhash64("hashes").alias("line"), *marks,
+                         F.slice(F.sort_array(F.array_distinct(runs)), 1, most).alias("keys"))
+
+
+def _near(a: str, b: str, similarity: float) -> Column:
+    """False only for lines whose lengths or MARKS differ more than the allowed edits can change them."""
+    most = F.floor(F.greatest(f"{a}.n", f"{b}.n") * (1 - similarity) + 1e-9)
+    bits = sum((F.bit_count(F.col(f"{a}.{m}").bitwiseXOR(F.col(f"{b}.{m}"))) for m in MARKS), F.lit(0))
+    return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= most) & (bits <= 2 * most)
+
+
+def _buckets(lines: DataFrame) -> DataFrame:
+    """(key, line, pivot, last) of all lines that share a key with another line. ``pivot`` and ``last``
+    are the smallest and largest line of the key's bucket."""
+    bucket = Window.partitionBy("key")
+    sent = lines.select("line", F.explode("keys").alias("key"))
+    return (sent.withColumns({"pivot": F.min("line").over(bucket), "last": F.max("line").over(bucket)})
+            .where("pivot < last").distinct())
+
+
+def _pairs_to_pivots(buckets: DataFrame, traits: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst): each line with the pivots near it, at most one for each of its keys."""
+    pairs = buckets.where("line != pivot").select("line", "pivot").distinct()
+    return (pairs.join(traits.alias("a"), F.col("a.line") == pairs["line"])
+            .join(traits.alias("b"), F.col("b.line") == pairs["pivot"]).where(_near("a", "b", similarity))
+            .select(F.col("a.line").alias("src"), F.col("b.line").alias("dst")))
+
+
+def _pairs_between_groups(buckets: DataFrame, traits: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst): all pairs of near lines that ``groups`` (node, component) does not connect yet.
+    Pivots have been compared with their whole buckets before."""
+    own = (buckets.where("line != pivot").select("key", "line").join(traits, "line")
+           .join(groups.withColumnRenamed("node", "line"), "line", "left")
+           .withColumn("component", F.coalesce("component", "line")))
     mixed = own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = own.join(mixed.select("key"), "key", "left_semi")
+    open_ = written(own.join(mixed.select("key"), "key", "left_semi"), "open-buckets")
     a, b = open_.alias("a"), open_.alias("b")
     return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-                  & _near("a.code", "b.code")).select(F.col("a.line").alias("src"), F.col("b.line").alias("dst")).distinct()
+                  & _near("a", "b", similarity)).select(F.col("a.line").alias("src"), F.col("b.line").alias("dst")).distinct()
 
 
 def similar(a: str, b: str, similarity: float) -> Column:
@@ -139,34 +143,36 @@ def _similar_pairs(pairs: DataFrame, kinds: DataFrame, keyed: DataFrame, similar
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` without repeated lines, in their columns and with the rest of each text unchanged.
 
-    Lines are linked if they have the same words in the same order, or fingerprints within MAX_BITS
-    and an edit similarity in words (1 - distance / longer length) of at least ``similarity``. Of each
-    connected group the first occurrence by (doc_id, line) stays. Lines of fewer than
-    ``min_words`` different words always stay. A document that is left without words is dropped; null
-    texts and texts that lose no line stay as they are. Rows that repeat both doc_id and text
-    are treated alike.
+    Lines are linked if they have the same words in the same order, or at least ``min_words`` words
+    each and an edit similarity in words (1 - distance / longer length) of at least ``similarity``. Of
+    each connected group the first occurrence by (doc_id, line) stays. Lines of fewer than
+    ``min_words`` words always stay. A document that is left without words is dropped; null texts and texts that lose no line
+    stay as they are. Rows that repeat both doc_id and text are treated alike.
 
     Lines are first compared with one pivot for each key of theirs, which connects most of a large
     group; then all near lines that are still in different groups are compared. So no link between
     groups is lost, and a group of many near copies takes few comparisons.
     """
     keyed = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_text", F.xxhash64("text"))
-    lines = written(fingerprints(_lines(keyed)).where(F.col("n") >= min_words).drop("n"), "lines")
-    kinds = written(lines.groupBy("line", "code").agg(
+    # Pairs of words serve unless so many edits are allowed that they can change every pair of a line.
+    run = 2 if min_words - 1 > 2 * (1 - similarity) * min_words + 1e-9 else 1
+    lines = written(fingerprints(_lines(keyed), word_ranks(docs), similarity, run).where(F.col("n") >= min_words), "lines")
+    kinds = written(lines.groupBy("line").agg(
         F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")), "line-kinds")
 
-    buckets = written(_buckets(kinds), "line-buckets")
-    stars = connected_components(_similar_pairs(_pairs_to_pivots(buckets), kinds, keyed, similarity))
-    between = _similar_pairs(_pairs_between_groups(buckets, stars), kinds, keyed, similarity)
+    buckets = written(_buckets(lines), "line-buckets")
+    traits = written(lines.select("line", "n", *MARKS).distinct(), "line-traits")
+    stars = connected_components(_similar_pairs(_pairs_to_pivots(buckets, traits, similarity), kinds, keyed, similarity))
+    between = _similar_pairs(_pairs_between_groups(buckets, traits, stars, similarity), kinds, keyed, similarity)
     groups = connected_components(stars.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(between))
 
     # The first occurrence of each group, for all lines that occur more than once.
     grouped = kinds.join(groups.withColumnRenamed("node", "line"), "line", "left")
     stays = grouped.where("component is not null").groupBy("component").agg(F.min("first").alias("group_first"))
     repeated = (grouped.where("n > 1 or component is not null").join(stays, "component", "left")
-                .select("line", "code", F.coalesce("group_first", "first").alias("first")))
+                .select("line", F.coalesce("group_first", "first").alias("first")))
     repeated = written(repeated, "repeated-lines")
-    gone = (lines.join(repeated, ["line", "code"]).where(~F.struct(*PLACE).eqNullSafe(F.col("first")))
+    gone = (lines.select(*PLACE, "line").join(repeated, "line").where(~F.struct(*PLACE).eqNullSafe(F.col("first")))
             .groupBy("_id", "_text").agg(F.collect_set("_at").alias("_gone"))
             .select(F.col("_id").alias("_gone_id"), F.col("_text").alias("_gone_text"), "_gone"))
     joined = keyed.join(gone, (F.col("_text") == F.col("_gone_text")) & F.col("_id").eqNullSafe(F.col("_gone_id")), "left")
