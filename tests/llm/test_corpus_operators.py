@@ -175,7 +175,7 @@ def test_repeated_lines_stay_once(spark, docs, none):
             (4, long, "b"), (5, None, "b"), (6, "", "b"), (7, "short one", "b"), (None, other, "b")]
     frame = spark.createDataFrame([(*r, "clash", 1) for r in rows], DDL)
     got = {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(frame).collect()}
-    assert got == {None: other, 2: "short one\n", 1: long.upper() + "!", 3: f"{own}\nshort one", 5: None, 6: "", 7: "short one"}
+    assert got == {None: other, 2: "short one\n", 1: long.upper() + "!", 3: own, 5: None, 6: ""}
     assert fuzzy_lines.drop_repeated_lines(docs).columns == docs.columns
     assert fuzzy_lines.drop_repeated_lines(none).count() == 0
 

@@ -145,8 +145,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
 
     Lines are linked if they have the same words in the same order, or at least ``min_words`` words
     each and an edit similarity in words (1 - distance / longer length) of at least ``similarity``. Of
-    each connected group the first occurrence by (doc_id, line) stays. Lines of fewer than
-    ``min_words`` words always stay. A document that is left without words is dropped; null texts and texts that lose no line
+    each connected group the first occurrence by (doc_id, line) stays. Lines without words always
+    stay. A document that is left without words is dropped; null texts and texts that lose no line
     stay as they are. Rows that repeat both doc_id and text are treated alike.
 
     Lines are first compared with one pivot for each key of theirs, which connects most of a large
@@ -156,12 +156,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
     keyed = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_text", F.xxhash64("text"))
     # Pairs of words serve unless so many edits are allowed that they can change every pair of a line.
     run = 2 if min_words - 1 > 2 * (1 - similarity) * min_words + 1e-9 else 1
-    lines = written(fingerprints(_lines(keyed), word_ranks(docs), similarity, run).where(F.col("n") >= min_words), "lines")
+    lines = written(fingerprints(_lines(keyed), word_ranks(docs), similarity, run), "lines")
     kinds = written(lines.groupBy("line").agg(
         F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")), "line-kinds")
 
-    buckets = written(_buckets(lines), "line-buckets")
-    traits = written(lines.select("line", "n", *MARKS).distinct(), "line-traits")
+    long = lines.where(F.col("n") >= min_words)
+    buckets = written(_buckets(long), "line-buckets")
+    traits = written(long.select("line", "n", *MARKS).distinct(), "line-traits")
     stars = connected_components(_similar_pairs(_pairs_to_pivots(buckets, traits, similarity), kinds, keyed, similarity))
     between = _similar_pairs(_pairs_between_groups(buckets, traits, stars, similarity), kinds, keyed, similarity)
     groups = connected_components(stars.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(between))
