@@ -147,6 +147,13 @@ def test_shards_are_even_and_gapless(spark, docs, none):
     assert full.columns == ["doc_id", "text", "source", "_extra", "shard", "slot"] and full.count() == len(ROWS)
 
 
+def test_whole_documents_go_to_shards(docs, monkeypatch):
+    moved, shuffle = [], shards.shuffle_into_shards
+    monkeypatch.setattr(shards, "shuffle_into_shards", lambda rows, *a: moved.append(rows.columns) or shuffle(rows, *a))
+    assert shards.document_places(docs, shards=5).count() == len(ROWS)
+    assert moved == [docs.columns]
+
+
 def test_matrix_counts_are_hypergeometric(spark):
     n = 4000
     frame = spark.range(n).select(shards.hypergeometric(F.lit(60), F.lit(20), F.lit(15), (F.col("id") + 0.5) / n).alias("k"))

@@ -123,12 +123,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 1) -> DataFram
 
 
 def document_places(docs: DataFrame, shards: int = 24, seed: int = 1) -> DataFrame:
-    """Where a shuffle puts each document: doc_id, size (UTF-8 bytes of the text plus 8),
+    """Where a shuffle of the whole documents puts each: doc_id, size (UTF-8 bytes of the text plus 8),
     text_crc32, law, shard, slot, grown_shard. The law is ``rows``: shards hold equal
     numbers of rows, give or take one."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(rows, shards, seed).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    return shuffle_into_shards(docs, shards, seed).select(
+        F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
