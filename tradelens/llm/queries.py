@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import (byte_pairs, fuzzy_lines, quality_votes, shards, simhash_groups, source_mix, text_tries,
-                           token_counts, token_files, vector_search)
+from tradelens.llm import (byte_pairs, fill_middle, fuzzy_lines, quality_votes, sequence_packing, shards, simhash_groups,
+                           source_mix, text_tries, token_counts, token_files, vector_codes, vector_search)
 from tradelens.llm.storage import new_folder, read_table
 
 
@@ -82,3 +82,18 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_text_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, which of the rows with the same text stays."""
     return text_tries.exact_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as token ids, packed into as few sequences of 1,024 tokens as possible."""
+    return sequence_packing.packing_digest(read_table(spark, base_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def middle_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example."""
+    return fill_middle.middle_digest(read_table(spark, base_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A 16-byte code for every vector, and how far it is off."""
+    return vector_codes.code_report(read_table(spark, base_dir, "embeddings"))

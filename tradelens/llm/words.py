@@ -33,20 +33,25 @@ def blocks(texts: Iterable[str], chars: int = 2_000_000) -> Iterator[list[str]]:
 class PartCodes:
     """Codes of texts, from a memo of the codes of their parts.
 
-    ``encode`` maps parts to their codes as bytes. ``limit`` bounds the number
-    of remembered parts; a full memo starts anew, which changes no result.
+    ``encode`` maps parts to their codes as bytes. The memo has two halves of about ``limit``
+    parts. When the newer half is full, it becomes the older one, whose parts are forgotten
+    unless they come again. That changes no result.
     """
 
-    def __init__(self, encode: Encode, limit: int = 1_000_000):
+    def __init__(self, encode: Encode, limit: int = 500_000):
         self.encode, self.limit = encode, limit
-        self.led: dict[str, bytes] = {}  # by the part without its leading space
-        self.whole: dict[str, bytes] = {}  # first parts, and parts of irregular texts
+        self.led: list[dict[str, bytes]] = [{}, {}]  # by the part without its leading space
+        self.whole: list[dict[str, bytes]] = [{}, {}]  # first parts, and parts of irregular texts
 
-    def _learn(self, memo: dict[str, bytes], seen: set[str], lead: str) -> None:
-        if len(memo) > self.limit:
-            memo.clear()
-        new = [x for x in seen if x not in memo]
-        memo.update(zip(new, self.encode([lead + x for x in new])))
+    def _learn(self, memo: list[dict[str, bytes]], seen: set[str], lead: str) -> None:
+        if len(memo[0]) > self.limit:
+            memo[:] = {}, memo[0]
+        newer, older = memo
+        new = [x for x in seen if x not in newer]
+        if older:
+            newer.update((x, older[x]) for x in new if x in older)
+            new = [x for x in new if x not in older]
+        newer.update(zip(new, self.encode([lead + x for x in new])))
 
     def of(self, texts: list[str]) -> list[bytes]:
         """Codes of every text of a block."""
@@ -61,5 +66,5 @@ class PartCodes:
                 whole.append((first,))
         self._learn(self.led, set().union(*led), " ")
         self._learn(self.whole, set().union(*whole), "")
-        a, b = self.whole.__getitem__, self.led.__getitem__
+        a, b = self.whole[0].__getitem__, self.led[0].__getitem__
         return [b"".join(map(a, w)) + b"".join(map(b, r)) for w, r in zip(whole, led)]
