@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradelens.llm.storage import written
 
 SPREAD = 7  # standard deviations around the mean within which a count is drawn (a share of 1e-11 lies beyond)
-CHUNKS = 256  # parts in which a shard's rows are put in order
+MIN_BITS = 8  # a shard's rows are put in order in 2^8 parts at least
 
 
 def _uniform(*parts: Column | int) -> Column:
@@ -98,28 +98,31 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 1) -> DataFram
     """Add ``shard`` (from 0) and ``slot`` (its place there, from 0) to every row.
 
     Each row is equally likely to get any place. Shards differ by one row at most, and
-    equal rows are separate rows. Columns of these names are replaced.
+    equal rows are separate rows. Columns of these names are replaced, all others stay.
     """
-    own = rows.drop("shard", "slot", "_row")
-    own = written(own.withColumn("_row", F.monotonically_increasing_id()), "shard-rows")
-    block = F.shiftright("_row", 33)  # the partition that wrote the row
-    matrix = communication_matrix(own.groupBy(block.alias("block")).agg(F.count(F.lit(1)).alias("n")), shards, seed)
+    kept = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")])
+    # Each partition permutes its rows; their numbers then hold the partition and the place in it.
+    own = written(rows.select(kept.alias("row"), F.xxhash64(F.lit(seed), F.monotonically_increasing_id()).alias("code"))
+                  .sortWithinPartitions("code").select("row", F.monotonically_increasing_id().alias("at")), "shard-rows")
+    own = own.withColumns({"block": F.shiftright("at", 33), "place": F.col("at").bitwiseAND(F.lit((1 << 33) - 1))})
+    sizes = written(own.groupBy("block").agg(F.count(F.lit(1)).alias("n")), "shard-sizes")
+    matrix = communication_matrix(sizes, shards, seed)
     ends = written(matrix.select("block", F.transform(
         F.sequence(F.lit(1), F.lit(shards)), lambda i: F.aggregate(
             F.slice("counts", F.lit(1), i), F.lit(0).cast("long"), lambda a, x: a + x)).alias("ends")), "shard-matrix")
-    place = F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed), "_row"), "_row"))
-    code = F.xxhash64(F.lit(seed + 1), "_row")
-    dealt = (own.withColumn("block", block).join(ends, "block").withColumn("_place", place)
-             .withColumn("shard", F.size(F.filter("ends", lambda e: e < F.col("_place"))))
-             .withColumn("_code", code).withColumn("_chunk", F.shiftrightunsigned("_code", 56))
-             .drop("block", "ends", "_place"))
-    dealt = written(dealt, "shards-dealt")
-    chunks = dealt.groupBy("shard", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("shard").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select("shard", "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    inside = F.row_number().over(Window.partitionBy("shard", "_chunk").orderBy("_code", "_row"))
-    return (dealt.join(chunks, ["shard", "_chunk"]).withColumn("slot", F.col("_before") + inside - 1)
-            .select(*[c for c in own.columns if c != "_row"], "shard", "slot"))
+
+    # A shard's rows are put in order in parts, of which there are as many as there were partitions.
+    bits = max(MIN_BITS, (sizes.count() - 1).bit_length())
+    code = F.xxhash64(F.lit(seed + 1), "at")
+    dealt = own.join(ends, "block").select(
+        "row", "at", F.size(F.filter("ends", lambda e: e <= F.col("place"))).alias("shard"),
+        code.alias("code"), F.shiftrightunsigned(code, 64 - bits).alias("chunk"))
+    chunks = dealt.groupBy("shard", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = written(chunks.select("shard", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "shard-chunks")
+    inside = F.row_number().over(Window.partitionBy("shard", "chunk").orderBy("code", "at"))
+    return (dealt.withColumn("inside", inside).join(chunks, ["shard", "chunk"])
+            .select("row.*", "shard", (F.col("before") + F.col("inside") - 1).alias("slot")))
 
 
 def document_places(docs: DataFrame, shards: int = 24, seed: int = 1) -> DataFrame:
