@@ -147,6 +147,14 @@ def test_shards_are_even_and_gapless(spark, docs, none):
     assert full.columns == ["doc_id", "text", "source", "_extra", "shard", "slot"] and full.count() == len(ROWS)
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["block", "row", "at", "code", "place", "chunk", "_row", "SLOT"]  # made up to clash with the operator's own
+    frame = spark.createDataFrame([tuple(range(i, i + 8)) for i in range(40)], names)
+    got = shards.shuffle_into_shards(frame, 3)
+    assert got.columns == [*names[:-1], "shard", "slot"]
+    assert sorted(tuple(r)[:7] for r in got.collect()) == [tuple(range(i, i + 7)) for i in range(40)]
+
+
 def test_whole_documents_go_to_shards(docs, monkeypatch):
     moved, shuffle = [], shards.shuffle_into_shards
     monkeypatch.setattr(shards, "shuffle_into_shards", lambda rows, *a: moved.append(rows.columns) or shuffle(rows, *a))

@@ -157,22 +157,35 @@ def place_documents(docs: DataFrame, plan: DataFrame, seed: int = 1) -> DataFram
             .drop("_source", "passes", "cut", "chosen", "shards"))
 
 
+def mix_by_plan(docs: DataFrame, plan: DataFrame, shards: int, seed: int = 1) -> DataFrame:
+    """The rows of the mix, each output shard in a random order of its own."""
+    placed = place_documents(docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source", "text"), plan, seed)
+    copies = placed.select("_row", "key", F.posexplode("places").alias("_copy", "_shard"))
+    return (copies.repartitionById(shards, F.col("_shard")).sortWithinPartitions("_shard", F.xxhash64(F.lit(seed + 1), "key", "_copy"))
+            .select("_row.*"))
+
+
 def mix_sources(docs: DataFrame, shards: int = 64, seed: int = 1, **weighting) -> DataFrame:
     """The mixed corpus in the columns of ``docs``: rows are repeated or left out as the targets
     ask, spread over ``shards`` partitions and in random order there. ``weighting`` as in
     ``mix_plan``. A null source is a source of its own; empty texts go with their block."""
-    plan = mix_plan(docs, shards, seed, **weighting)
-    placed = place_documents(docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source", "text"), plan, seed)
-    copies = placed.select("_row", "key", F.posexplode("places").alias("_copy", "_shard"))
-    return (copies.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed + 1), "key", "_copy"))
-            .select("_row.*"))
+    return mix_by_plan(docs, mix_plan(docs, shards, seed, **weighting), shards, seed)
 
 
 def mix_report(docs: DataFrame, shards: int = 64, seed: int = 1, **weighting) -> DataFrame:
     """What the mix takes of each document: doc_id, size (words), source_size, target (of its
-    source) and taken (words, repeats counted)."""
-    plan = mix_plan(docs, shards, seed, **weighting)
-    size = word_count("text")
-    return place_documents(docs.select("doc_id", "source", "text"), plan, seed).select(
-        F.col("doc_id").cast("long").alias("doc_id"), size.alias("size"), "source_size", "target",
-        (size * F.size("places")).alias("taken"))
+    source) and taken (words, repeats counted).
+
+    The words are those of the rows that ``mix_sources`` returns. Rows that repeat doc_id, source
+    and text share what is taken of them evenly.
+    """
+    rows = docs.select("doc_id", "source", "text")
+    plan = mix_plan(rows, shards, seed, **weighting)
+    mixed = (keyed(mix_by_plan(rows, plan, shards, seed), seed).groupBy("_source", "key")
+             .agg(F.sum(word_count("text")).alias("words")))
+    sizes = (keyed(rows, seed).select("doc_id", "_source", "key", word_count("text").alias("size"))
+             .groupBy("doc_id", "_source", "key", "size").agg(F.count(F.lit(1)).alias("copies")))
+    found = sizes.join(mixed, ["_source", "key"], "left").join(plan.select("_source", "source_size", "target"), "_source")
+    return found.select(F.col("doc_id").cast("long").alias("doc_id"), "size", "source_size", "target",
+                        F.coalesce(F.expr("words div copies"), F.lit(0)).cast("long").alias("taken"),
+                        F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy")).drop("copy")
