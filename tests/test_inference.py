@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradelens.functions import distributions as D
 from tradelens.operators import distribution as DI
 from tradelens.operators import inference as I
+from tradelens.operators import resampling as R
 from tradelens.plans import health
 
 
@@ -129,19 +130,19 @@ def _exact_percentiles(values, probs):
 
 def test_bootstrap_close_to_exact_resampling(spark):
     values = [0.02, -0.01, 0.035, 0.0, -0.02, 0.05]
-    r = one(I.bootstrap_mean_ci(returns(spark, values + [None])))
+    r = one(R.bootstrap_mean_ci(returns(spark, values + [None])))
     mean, (lo, hi) = _exact_percentiles(values, [0.025, 0.975])
     tol = np.std(values) / math.sqrt(len(values))
     assert abs(r.bootstrap_mean - np.mean(values)) <= 0.05 * tol
     assert abs(r.ci_lower - lo) <= 0.1 * tol and abs(r.ci_upper - hi) <= 0.1 * tol
-    again = one(I.bootstrap_mean_ci(returns(spark, values)))
+    again = one(R.bootstrap_mean_ci(returns(spark, values)))
     assert (again.ci_lower, again.ci_upper) == (r.ci_lower, r.ci_upper)
 
 
 def test_bootstrap_split_series_close_to_numpy_resampling(spark):
     rng = np.random.default_rng(5)
     values = rng.normal(0.002, 0.02, 300)
-    r = one(I.bootstrap_mean_ci(returns(spark, values), block_rows=64))
+    r = one(R.bootstrap_mean_ci(returns(spark, values), block_rows=64))
     ref = rng.choice(values, size=(200_000, len(values))).mean(axis=1)
     tol = np.std(values) / math.sqrt(len(values))
     assert abs(r.bootstrap_mean - values.mean()) <= 0.05 * tol

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import distribution as DI
 from tradelens.operators import inference as I
+from tradelens.operators import resampling as R
 from tradelens.plans import health
 from tradelens.sources.tables import trade_rows
 
@@ -52,7 +53,12 @@ def autocorrelation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bootstrap_mean_ci(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bootstrap 95% interval of the mean return (10,000 resamples, seed 42)."""
-    return I.bootstrap_mean_ci(_returns(spark, base_dir))
+    return R.bootstrap_mean_ci(_returns(spark, base_dir))
+
+
+def shuffled_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How deep each system's drawdown could have gone with the same trades in another order (1,000 orders, seed 42)."""
+    return R.shuffled_drawdown(trade_rows(spark, base_dir, ["system_id", "seq", "PctGain"]))
 
 
 def significance_table(spark: SparkSession, base_dir: str) -> DataFrame:

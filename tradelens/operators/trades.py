@@ -118,6 +118,18 @@ def column_presence(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
         F.max(F.col("Fraction").isNotNull()).alias("has_fraction"))
 
 
+def compounded(series: DataFrame, keys: Sequence[str], factor: Column, *, block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``_value``, the running product of the non-null factors, and its parts: ``_sign`` (0 once a factor
+    was 0) and ``_log``, which still tells values apart beyond the largest double."""
+    whole = F.when(factor != 0, factor)
+    x = S.running(series, keys, {"_prod": ("product", whole), "_log": ("sum", F.ln(F.abs(whole))),
+                                 "_zeros": ("sum", (factor == 0).cast("long")), "_flips": ("sum", (factor < 0).cast("long"))},
+                  block_rows=block_rows)
+    sign = F.when(F.col("_zeros") > 0, 0).when(F.col("_flips") % 2 == 1, -1).otherwise(1)
+    return x.withColumn("_sign", sign).withColumn("_value", F.when(F.col("_zeros") > 0, F.lit(0.0)).otherwise(F.col("_prod"))).drop(
+        "_prod", "_zeros", "_flips")
+
+
 def equity_from_trades(series: DataFrame, keys: Sequence[str] = KEY, *,
                        block_rows: int = S.DEFAULT_BLOCK_ROWS,
                        presence: DataFrame | None = None) -> DataFrame:
@@ -132,19 +144,19 @@ def equity_from_trades(series: DataFrame, keys: Sequence[str] = KEY, *,
     frac = F.when(F.col("has_fraction"), F.col("Fraction")).otherwise(F.lit(1.0))
     x = x.withColumns({"_profit": F.when(F.col("has_profit"), F.col("Profit")),
                        "_term": F.when(~F.col("has_profit"), 1 + F.col("PctGain") * frac)})
-    x = S.running(x, keys, {"_cum_profit": ("sum", F.col("_profit")),
-                            "_cum_prod": ("product", F.col("_term")),
-                            "_cum_log": ("sum", F.ln("_term"))}, block_rows=block_rows)
+    x = S.running(x, keys, {"_cum_profit": ("sum", F.col("_profit"))}, block_rows=block_rows)
+    x = compounded(x, keys, F.col("_term"), block_rows=block_rows)
     value = F.when(F.col("has_profit"),
                    F.when(F.col("_profit").isNotNull(), STARTING_EQUITY + F.col("_cum_profit"))
-                   ).otherwise(F.when(F.col("_term").isNotNull(), F.col("_cum_prod")))
+                   ).otherwise(F.when(F.col("_term").isNotNull(), F.col("_value")))
     x = x.withColumn("value", value)
     x = S.running(x, keys, {"peak": ("max", F.col("value")),
-                            "_log_peak": ("max", F.when(F.col("value").isNotNull(), F.col("_cum_log")))}, block_rows=block_rows)
-    # Beyond the largest double, the logarithms still tell values apart.
-    below = F.when(F.col("peak") < float("inf"), F.col("value") < F.col("peak")).otherwise(F.col("_cum_log") < F.col("_log_peak"))
+                            "_log_peak": ("max", F.when(F.col("value").isNotNull() & (F.col("_sign") > 0), F.col("_log")))},
+                  block_rows=block_rows)
+    below = F.when(F.col("peak") < float("inf"), F.col("value") < F.col("peak")).otherwise(
+        (F.col("_sign") < 1) | (F.col("_log") < F.col("_log_peak")))
     return (x.withColumn("in_dd", F.coalesce(F.col("value").isNotNull() & below, F.lit(False)))
-            .drop("_profit", "_term", "_cum_profit", "_cum_prod", "_cum_log", "_log_peak", "has_profit", "has_fraction"))
+            .drop("_profit", "_term", "_cum_profit", "_value", "_sign", "_log", "_log_peak", "has_profit", "has_fraction"))
 
 
 def profit_path_drawdown(series: DataFrame, keys: Sequence[str] = KEY, *,
@@ -166,13 +178,14 @@ def compounded_drawdown(series: DataFrame, keys: Sequence[str] = KEY, *,
 
     Null with no returns, or when a running peak is 0.
     """
-    growth = 1 + F.col("PctGain")
-    x = S.running(series, keys, {"_prod": ("product", growth), "_log": ("sum", F.ln(growth))}, block_rows=block_rows)
-    x = x.withColumn("_e", F.when(F.col("PctGain").isNotNull(), F.col("_prod")))
-    x = S.running(x, keys, {"_peak": ("max", F.col("_e")), "_log_peak": ("max", F.col("_log"))}, block_rows=block_rows)
+    x = compounded(series, keys, 1 + F.col("PctGain"), block_rows=block_rows)
+    x = x.withColumn("_e", F.when(F.col("PctGain").isNotNull(), F.col("_value")))
+    x = S.running(x, keys, {"_peak": ("max", F.col("_e")), "_log_peak": ("max", F.when(F.col("_sign") > 0, F.col("_log")))},
+                  block_rows=block_rows)
     # Beyond the largest double, the ratio to the peak comes from the logarithms.
     dd = F.when(F.col("_peak") < float("inf"), F.try_divide(F.col("_e") - F.col("_peak"), F.col("_peak"))).when(
-        F.col("PctGain").isNotNull(), F.exp(F.col("_log") - F.col("_log_peak")) - 1)
+        F.col("_e").isNotNull(), F.when(F.col("_sign") == 0, F.lit(-1.0)).otherwise(
+            F.col("_sign") * F.exp(F.col("_log") - F.col("_log_peak")) - 1))
     agg = x.groupBy(*keys).agg(F.min(dd).alias("_min"),
                                F.max(F.col("_e").isNotNull() & (F.col("_peak") == 0)).alias("_zero_peak"))
     return agg.select(*keys, F.when(~F.coalesce(F.col("_zero_peak"), F.lit(False)), F.col("_min")).alias("max_dd"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tradelens.operators import inference as I
 from tradelens.operators import performance as P
+from tradelens.operators import resampling as R
 from tradelens.operators import series as S
 
 KEY = ("system_id",)
@@ -53,7 +54,7 @@ def health_check(returns: DataFrame, keys: Sequence[str] = KEY, *, n_iter: int =
     summary = P.summary_metrics(returns, keys)
     tests = _tests(returns, keys, block_rows, lagged)
     acf = I.autocorrelation(returns, keys, block_rows=block_rows, lagged=lagged)
-    boot = I.bootstrap_mean_ci(lagged, keys, n_iter=n_iter, seed=seed).drop("n")
+    boot = R.bootstrap_mean_ci(lagged, keys, n_iter=n_iter, seed=seed).drop("n")
     out = summary.join(tests, list(keys), "left").join(acf, list(keys), "left").join(boot, list(keys), "left")
     return out.select(*keys, *HEALTH_COLUMNS)
 

@@ -34,6 +34,13 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), name, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in a new output folder, read back: computed once for all that is made of it."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Text is written and read as it is: padding stays, quotes are doubled, times keep microseconds.
 CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
