@@ -16,8 +16,8 @@ from tradelens.llm.storage import read_table, written
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below one half."""
-    scored = quality_votes.score_quality(docs, queries.quality_voters(spark, base_dir))
-    return scored.where(F.col("score") >= 0.5).select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return quality_votes.score_quality(rows, queries.quality_voters(spark, base_dir)).where("score >= 0.5").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

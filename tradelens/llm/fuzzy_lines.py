@@ -60,7 +60,8 @@ def fingerprints(lines: DataFrame, ranks: Column, similarity: float, run: int =
     ``keys`` are the line's rarest runs of ``run`` words. An edit changes ``run`` of them at most, so of
     one more than the allowed edits change, one is in the other line too. As all lines sort their runs
     in the same order, it is among the other line's keys. ``ranks`` only keeps common runs
-    from being keys; the shared key is there with any ranks.
+    from being keys; the shared key is there with any ranks. 31 bits of each key are kept: lines that
+    share one by chance are told apart later.
     """
     hashed = lines.select(*PLACE, word_hashes("text").alias("hashes")).where(F.size("hashes") > 0)
     rank = lambda h: F.get(ranks, F.pmod(h, F.lit(RANKS)).cast("int"))
@@ -76,7 +77,8 @@ def fingerprints(lines: DataFrame, ranks: Column, similarity: float, run: int =
     marks = [F.expr(f"aggregate(hashes, 0L, (m, h) -> m ^ shiftleft(if((shiftrightunsigned(h, 6) & 3) = {j}, 1L, 0L), "
                     "cast(h & 63 as int)))").alias(m) for j, m in enumerate(MARKS)]
     return hashed.select(*PLACE, F.size("hashes").alias("n"), F.xxhash64("hashes").alias("line"), *marks,
-                         F.slice(F.sort_array(F.array_distinct(runs)), 1, most).alias("keys"))
+                         F.transform(F.slice(F.sort_array(F.array_distinct(runs)), 1, most),
+                                     lambda k: k.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("keys"))
 
 
 def _near(a: str, b: str, similarity: float) -> Column:
@@ -147,13 +149,14 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
     each and an edit similarity in words (1 - distance / longer length) of at least ``similarity``. Of
     each connected group the first occurrence by (doc_id, line) stays. Lines without words always
     stay. A document that is left without words is dropped; null texts and texts that lose no line
-    stay as they are. Rows that repeat both doc_id and text are treated alike.
+    stay as they are. Rows that repeat both doc_id and text are treated alike. A line of over 65,000
+    characters is compared in parts of that length, each like a line of its own.
 
     Lines are first compared with one pivot for each key of theirs, which connects most of a large
     group; then all near lines that are still in different groups are compared. So no link between
     groups is lost, and a group of many near copies takes few comparisons.
     """
-    keyed = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_text", F.xxhash64("text"))
+    keyed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_text"), "text")
     # Pairs of words serve unless so many edits are allowed that they can change every pair of a line.
     run = 2 if min_words - 1 > 2 * (1 - similarity) * min_words + 1e-9 else 1
     lines = written(fingerprints(_lines(keyed), word_ranks(docs), similarity, run), "lines")
@@ -181,4 +184,5 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
                                  lambda x, i: ~F.array_contains("_gone", i)), "")
     cleaned = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text"))
                                 .when(F.col("text").endswith("\n"), rest).otherwise(F.regexp_replace(rest, r"\n\z", "")))
-    return cleaned.where(F.col("_gone").isNull() | F.col("text").rlike(r"[\p{L}\p{N}]")).select(*docs.columns)
+    return cleaned.where(F.col("_gone").isNull() | F.col("text").rlike(r"[\p{L}\p{N}]")).select(
+        *[F.col("text") if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns])

@@ -1,6 +1,6 @@
 """Text quality by the votes of the most similar labelled texts.
 
-A text's terms are the shapes of its words, its short words, and repetitions of a word,
+A text's terms are its words, the shapes of its words, and repetitions of a word,
 hashed to a fixed number of buckets. Latent semantic vectors of a bounded sample of labelled texts go to
 every task; each text's cosine with all of them is computed, block by block, and its
 nearest neighbours vote with their similarity as weight.
@@ -20,16 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TERMS = 1024  # buckets
+SHAPES_KEPT, WORDS_KEPT = 1024, 2048  # buckets
+TERMS = SHAPES_KEPT + WORDS_KEPT
 REPEATED = 0  # the bucket for words that follow themselves
-SHAPES = ((re.compile(r"[^\W\d_]*[a-zà-öø-ÿ][^\W\d_]*"), "a"), (re.compile(r"[^\W\d_a]+"), "A"), (re.compile(r"\d+"), "0"))
+RUNS = ((re.compile(r"[^\W\d_]*[a-zà-öø-ÿ][^\W\d_]*"), "a"), (re.compile(r"[^\W\d_a]+"), "A"), (re.compile(r"\d+"), "0"))
 
 
 def shape(word: str) -> str:
     """The word with each run of letters as a, or A if all are capitals, and of digits as 0."""
-    for run, sign in SHAPES:
+    for run, sign in RUNS:
         word = run.sub(sign, word)
-    return word[:12]
+    return word
 
 
 class Terms(dict):
@@ -38,15 +39,14 @@ class Terms(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > 150_000:  # workers are reused: later steps need the memory
             self.clear()
-        own = word.lower() if len(word) < 5 else ""
-        self[word] = value = zlib.crc32(shape(word).encode("utf-8", "replace")) % TERMS << 16 | (
-            zlib.crc32(own.encode("utf-8", "replace")) % TERMS)
+        own = lambda x, n: zlib.crc32(x.encode("utf-8", "replace")) % n
+        self[word] = value = own(shape(word), SHAPES_KEPT) << 16 | own(word.lower(), WORDS_KEPT)
         return value
 
     def counts(self, text: str | None) -> np.ndarray:
         words = (text or "").split()
         codes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        counts = np.bincount(codes >> 16, minlength=TERMS) + 0.5 * np.bincount(codes & 0xFFFF, minlength=TERMS)
+        counts = np.concatenate([np.bincount(codes >> 16, minlength=SHAPES_KEPT), 0.5 * np.bincount(codes & 0xFFFF, minlength=WORDS_KEPT)])
         counts[REPEATED] = np.count_nonzero(codes[1:] == codes[:-1]) and sum(map(eq, words, words[1:]))
         return counts
 
@@ -83,20 +83,24 @@ class Voters:
 
 
 def fit_voters(counts: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> Voters:
-    """Latent semantic vectors: the leading directions of the weighted term shares."""
+    """Latent semantic vectors: the leading directions of the weighted term shares, by subspace iteration."""
     weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
     share = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * weight
-    _, directions = np.linalg.eigh(share.T @ share)
-    voters = Voters((weight[:, None] * directions[:, -dimensions:]).astype(np.float32), np.zeros((dimensions, 0)), labels, neighbours)
+    directions = np.random.default_rng(1).standard_normal((share.shape[1], dimensions + 16))
+    for _ in range(8):
+        directions, _ = np.linalg.qr(share.T @ (share @ directions))
+    _, _, turned = np.linalg.svd(share @ directions, full_matrices=False)
+    directions = directions @ turned[:dimensions].T
+    voters = Voters((weight[:, None] * directions).astype(np.float32), np.zeros((directions.shape[1], 0)), labels, neighbours)
     voters.vectors = np.ascontiguousarray(voters.place(counts).T.astype(np.float32))
     return voters
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, dimensions: int = 32, neighbours: int = 15) -> Voters:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, dimensions: int = 32, neighbours: int = 15) -> Voters | None:
     """Fit on at most ``sample`` labelled texts, chosen by a hash of doc_id.
 
     ``labels`` has doc_id and label (0 or 1); rows with nulls take no part, and of several
-    labels of a document the smallest counts.
+    labels of a document the smallest counts. Without any labelled document there are no voters (None).
     """
     chosen = (labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
@@ -111,22 +115,25 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, dimensions: in
         F.min("text").alias("text"), F.min("label").alias("label"))
     found = texts.select("text", F.col("label").cast("double")).mapInArrow(rows, "counts binary, label double").toArrow()
     if not len(found):
-        raise ValueError("no labelled document to learn from")
+        return None
     counts = np.frombuffer(b"".join(found.column(0).to_pylist()), "<f4").reshape(-1, TERMS)
     return fit_voters(counts.astype(np.float64), found.column(1).to_numpy(), dimensions, neighbours)
 
 
-def score_quality(docs: DataFrame, voters: Voters) -> DataFrame:
+def score_quality(docs: DataFrame, voters: Voters | None) -> DataFrame:
     """Add ``score`` (0 to 1, higher: label 1 likelier) to every row, from its whole text.
-    Texts without words, and null, get the share of label 1 in the sample."""
+
+    Texts without words, and null, get the share of label 1 in the sample; without voters all get 0.5.
+    An earlier column ``score`` is replaced.
+    """
+    if voters is None:
+        return docs.withColumn("score", F.lit(0.5))
     shared = docs.sparkSession.sparkContext.broadcast(voters)
 
-    @F.pandas_udf("double")
-    def scored(texts):
-        import pandas as pd
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
         terms = known_terms()
-        blocks = [shared.value.score(np.stack([terms.counts(x) for x in texts[a:a + 512]]))
-                  for a in range(0, len(texts), 512)]
-        return pd.Series(np.concatenate(blocks) if blocks else [], dtype="float64")
+        found = [shared.value.score(np.stack([terms.counts(x.as_py()) for x in texts[a:a + 512]])) for a in range(0, len(texts), 512)]
+        return pa.array(np.concatenate(found) if found else [], pa.float64())
 
     return docs.withColumn("score", scored("text"))

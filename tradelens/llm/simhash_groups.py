@@ -146,6 +146,6 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) ->
     """``docs`` with one row of each near-duplicate group: one with the smallest doc_id."""
     first = _grouped(docs, words, max_bits).groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")).alias("first"))
-    stay = first.select(F.coalesce("first.doc_id", F.lit(0)).alias("_stay"), F.col("first.text_hash").alias("_stay_hash"))
-    keyed = docs.withColumns({"_stay": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_stay_hash": F.xxhash64("text")})
-    return keyed.join(stay, ["_stay", "_stay_hash"], "left_semi").dropDuplicates(["_stay", "_stay_hash"]).select(*docs.columns)
+    stay = first.select(F.coalesce("first.doc_id", F.lit(0)).alias("id"), F.col("first.text_hash").alias("hash"))
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("hash"))
+    return keyed.join(stay, ["id", "hash"], "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
