@@ -9,6 +9,7 @@ from tradelens.operators import equity as E
 from tradelens.operators import fragility as FR
 from tradelens.operators import periods as PD
 from tradelens.plans import verdict as V
+from tradelens.sources.sinks import stored
 from tradelens.sources.tables import equity_rows, regimes, trade_rows
 
 TRADE_COLS = ["system_id", "seq", "Trade", "DateIn", "DateOut", "PctGain", "Profit", "PctMAE", "Fraction"]
@@ -96,7 +97,7 @@ def significance_decay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fragility_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROBUST / FRAGILE verdict per system."""
-    return V.fragility_report(_trades(spark, base_dir), equity_rows(spark, base_dir))
+    return stored(V.fragility_report(_trades(spark, base_dir), equity_rows(spark, base_dir)), "fragility_verdicts")
 
 
 def system_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,10 +6,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions import distributions as D
+from tradelens.operators import resampling as R
 from tradelens.operators import series as S
 
 KEY = ("system_id",)
@@ -59,25 +62,34 @@ def return_histogram(trades: DataFrame, keys: Sequence[str] = KEY, bins: int = H
         F.when(F.col("_w") > 0, F.col("count") / (F.col("_n") * F.col("_w"))).alias("density"))
 
 
-def return_kde(trades: DataFrame, keys: Sequence[str] = KEY, points: int = KDE_POINTS) -> DataFrame:
+def return_kde(trades: DataFrame, keys: Sequence[str] = KEY, points: int = KDE_POINTS, *,
+               block_rows: int = R.BLOCK_ROWS) -> DataFrame:
     """Gaussian kernel density on ``points`` even grid points over the view range.
 
-    Bandwidth h = s·n^(-1/5) (s the sample σ); only for n > 2 and s > 0. Every
-    return contributes to every grid point, and the per-point sums are combined
-    map-side, so one large system is spread over many tasks.
+    Bandwidth h = s·n^(-1/5) (s the sample σ); only for n > 2 and s > 0. Each block of a
+    system's returns gives one partial sum for every grid point, and these are added up.
     """
-    rets = trades.where(_r().isNotNull()).select(*keys, "PctGain")
+    rets = trades.where(_r().isNotNull()).select(*keys, "seq", "PctGain")
     stats = rets.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(_r()).alias("_s"))
     rng = return_view_range(trades, keys).select(*keys, "lo", "hi")
     par = (stats.where((F.col("_n") > 2) & (F.col("_s") > 0)).join(rng, list(keys))
            .withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2))))
-    grid = par.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn(
-        "x", F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / (points - 1))
-    contrib = rets.join(grid.select(*keys, "j", "x", "_h"), list(keys))
-    u = (F.col("x") - _r()) / F.col("_h")
-    sums = contrib.groupBy(*keys, "j").agg(F.sum(F.exp(-u * u / 2)).alias("_k"))
-    out = grid.join(sums, [*keys, "j"])
-    return out.select(*keys, F.col("j").cast("int"), "x",
+
+    @F.arrow_udf("array<double>")
+    def sums(values: pa.Array, lo: pa.Array, hi: pa.Array, h: pa.Array) -> pa.Array:
+        found = []
+        for own, a, b, width in zip(values, lo.to_pylist(), hi.to_pylist(), h.to_pylist()):
+            grid, total = a + np.arange(points) * (b - a) / (points - 1), np.zeros(points)
+            own = own.values.to_numpy()
+            for i in range(0, len(own), 8192):
+                total += np.exp(-((grid[:, None] - own[i:i + 8192]) / width) ** 2 / 2).sum(axis=1)
+            found.append(total)
+        return pa.array(found, pa.list_(pa.float64()))
+
+    blocks = R.return_blocks(rets, keys, block_rows, "density_blocks").select(*keys, "values").join(par, list(keys))
+    parts = blocks.select(*keys, "_n", "_h", "lo", "hi", F.posexplode(sums("values", "lo", "hi", "_h")).alias("j", "_k"))
+    out = parts.groupBy(*keys, "j", "_n", "_h", "lo", "hi").agg(F.sum("_k").alias("_k"))
+    return out.select(*keys, F.col("j").cast("int"), (F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("x"),
                       (F.col("_k") / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))).alias("density"))
 
 

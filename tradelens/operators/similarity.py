@@ -40,7 +40,8 @@ def pair_correlations(x: np.ndarray, in_x: np.ndarray, y: np.ndarray, in_y: np.n
         found = (x @ y.T - sum_x * sum_y / n) / np.sqrt(var_x * var_y)
     enough = n >= least
     # Hardly any spread left: the differences above are rounding, so these pairs are worked out directly.
-    for i, j in np.argwhere(enough & ((var_x <= 1e-6 * square_x) | (var_y <= 1e-6 * square_y))):
+    flat = (var_x <= np.maximum(1e-6 * square_x, n * EQUAL ** 2)) | (var_y <= np.maximum(1e-6 * square_y, n * EQUAL ** 2))
+    for i, j in np.argwhere(enough & flat):
         both = (in_x[i] > 0) & (in_y[j] > 0)
         a, b = x[i, both], y[j, both]
         found[i, j] = np.nan if min(np.ptp(a), np.ptp(b)) <= EQUAL else np.corrcoef(a, b)[0, 1]
