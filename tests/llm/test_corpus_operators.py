@@ -176,9 +176,9 @@ def test_line_fingerprints(spark):
     frame = spark.createDataFrame([(i, i, 0, t) for i, t in enumerate(texts)], "_id long, _text long, _at int, text string")
     hashes = {r._id: r.h for r in frame.select("_id", fuzzy_lines.word_hashes("text").alias("h")).collect()}
     for r in fuzzy_lines.fingerprints(frame, fuzzy_lines.word_ranks(frame), 0.8).collect():
-        own, want = hashes[r._id], [0] * 4
+        own, want = hashes[r._id], [0] * len(fuzzy_lines.MARKS)
         for h in own:
-            want[h >> 6 & 3] ^= 1 << (h & 63)
+            want[(h >> 6) % len(want)] ^= 1 << (h & 63)
         assert [r[m] % (1 << 64) for m in fuzzy_lines.MARKS] == want and r.n == len(own)
         assert len(r["keys"]) == min(len(set(zip(own, own[1:]))), len(own) * 2 // 5 + 1)
 

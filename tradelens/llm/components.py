@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.storage import written
+from tradelens.llm.storage import discard, written
 
 
 def _mark(edges: DataFrame) -> tuple:
@@ -27,16 +27,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
                    .where("src > dst").distinct(), "links")
     mark = _mark(down)
     while True:
+        before = down
         both = down.union(down.select("dst", "src"))
-        least = written(both.groupBy("src").agg(F.min("dst").alias("near"))
-                        .select("src", F.least("src", "near").alias("near")), "link-minima")
+        minima = written(both.groupBy("src").agg(F.min("dst").alias("near"))
+                         .select("src", F.least("src", "near").alias("near")), "link-minima")
         # Larger neighbours go to the smallest node around.
-        down = (both.where("dst > src").join(least, "src")
+        down = (both.where("dst > src").join(minima, "src")
                 .select(F.col("dst").alias("src"), F.col("near").alias("dst")).where("src > dst").distinct())
         # Then a node's smaller neighbours go to the smallest of them, as does the node.
         least = down.groupBy("src").agg(F.min("dst").alias("near"))
         moved = down.join(least, "src").select(F.col("dst").alias("src"), F.col("near").alias("dst")).where("src > dst")
         down = written(least.select("src", F.col("near").alias("dst")).union(moved).distinct(), "links")
+        discard(before, minima)
         last, mark = mark, _mark(down)
         if mark == last:
             break

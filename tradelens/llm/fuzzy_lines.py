@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.storage import written
+from tradelens.llm.storage import discard, written
 
 RANKS = 1 << 16  # buckets that words are counted in
-MARKS = ["m0", "m1", "m2", "m3"]
+MARKS = ["m0", "m1"]
+WORDLIKE = r"[\p{L}\p{N}]"
 FILTER = 1 << 18  # buckets of the document filter, which is broadcast
 # A line with its line break. Longer lines are compared in parts of so many characters.
 LINE = r"[^\n]{1,65000}\n?|\n"
@@ -25,7 +26,7 @@ PLACE = ["_id", "_text", "_at"]
 
 def words_of(text: Column | str) -> Column:
     """Words and numbers in lower case: what lines are compared by."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORDLIKE + "++"), F.lit(0))
 
 
 def word_hashes(text: Column | str) -> Column:
@@ -55,7 +56,7 @@ def word_ranks(docs: DataFrame) -> Column:
 def fingerprints(lines: DataFrame, ranks: Column, similarity: float, run: int = 2) -> DataFrame:
     """PLACE, n (words), ``line`` (a hash of the words in order), MARKS and ``keys`` of all lines with words.
 
-    Each word flips one of the 256 bits of MARKS, so an edit changes two bits at most.
+    Each word flips one of the 128 bits of MARKS, so an edit changes two bits at most.
 
     ``keys`` are the line's rarest runs of ``run`` words. An edit changes ``run`` of them at most, so of
     one more than the allowed edits change, one is in the other line too. As all lines sort their runs
@@ -63,43 +64,59 @@ def fingerprints(lines: DataFrame, ranks: Column, similarity: float, run: int =
     from being keys; the shared key is there with any ranks. 31 bits of each key are kept: lines that
     share one by chance are told apart later.
     """
-    hashed = lines.select(*PLACE, word_hashes("text").alias("hashes")).where(F.size("hashes") > 0)
-    rank = lambda h: F.get(ranks, F.pmod(h, F.lit(RANKS)).cast("int"))
-    key = lambda low, code: F.call_function("shiftleft", low, F.lit(56)).bitwiseOR(F.shiftrightunsigned(code, 8))
-    if run == 1:
-        runs = F.transform("hashes", lambda h: key(rank(h), h))
-    else:
-        ranked = F.transform("hashes", lambda h: F.struct(h.alias("h"), rank(h).alias("r")))
-        rest = F.size("hashes") - 1
-        runs = F.zip_with(F.slice(ranked, 1, rest), F.slice(ranked, 2, rest),
-                          lambda a, b: key(F.least(a["r"], b["r"]), F.xxhash64(a["h"], b["h"])))
+    # Lines without words go by a search that ends at the first one: a filter on the hashes makes them twice.
+    hashed = lines.where(F.col("text").rlike(WORDLIKE)).select(*PLACE, word_hashes("text").alias("hashes"))
+    # A word's rank, then the first 56 bits of its hash.
+    ranked = F.transform("hashes", lambda h: F.call_function("shiftleft", F.get(ranks, F.pmod(h, F.lit(RANKS)).cast("int")), F.lit(56))
+                         .bitwiseOR(F.shiftrightunsigned(h, 8)))
+    hashed = hashed.withColumn("ranked", ranked)
+    runs, rest = F.col("ranked"), F.size("hashes") - 1
+    if run == 2:
+        runs = F.zip_with(F.slice("ranked", 1, rest), F.slice("ranked", 2, rest), lambda a, b: F.least(a, b).bitwiseAND(
+            F.lit(0x7F << 56)).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 8)))
     most = F.floor(F.size("hashes") * (run * (1 - similarity)) + 1e-9).cast("int") + 1
-    marks = [F.expr(f"aggregate(hashes, 0L, (m, h) -> m ^ shiftleft(if((shiftrightunsigned(h, 6) & 3) = {j}, 1L, 0L), "
+    marks = [F.expr(f"aggregate(hashes, 0L, (m, h) -> m ^ shiftleft(if((shiftrightunsigned(h, 6) & 1) = {j}, 1L, 0L), "
                     "cast(h & 63 as int)))").alias(m) for j, m in enumerate(MARKS)]
     return hashed.select(*PLACE, F.size("hashes").alias("n"), F.xxhash64("hashes").alias("line"), *marks,
                          F.transform(F.slice(F.sort_array(F.array_distinct(runs)), 1, most),
                                      lambda k: k.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("keys"))
 
 
+def _edits(n: Column, other: Column, similarity: float) -> Column:
+    """The most edits between near lines of ``n`` and ``other`` words."""
+    return F.floor(F.greatest(n, other) * (1 - similarity) + 1e-9)
+
+
+def _close(n: str, other: str, similarity: float) -> Column:
+    """Whether lines of so many words can be near; false if one is null."""
+    return F.coalesce(F.abs(F.col(n) - F.col(other)) <= _edits(F.col(n), F.col(other), similarity), F.lit(False))
+
+
 def _near(a: str, b: str, similarity: float) -> Column:
     """False only for lines whose lengths or MARKS differ more than the allowed edits can change them."""
-    most = F.floor(F.greatest(f"{a}.n", f"{b}.n") * (1 - similarity) + 1e-9)
     bits = sum((F.bit_count(F.col(f"{a}.{m}").bitwiseXOR(F.col(f"{b}.{m}"))) for m in MARKS), F.lit(0))
-    return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= most) & (bits <= 2 * most)
+    return _close(f"{a}.n", f"{b}.n", similarity) & (bits <= 2 * _edits(F.col(f"{a}.n"), F.col(f"{b}.n"), similarity))
+
 
+def _buckets(lines: DataFrame, similarity: float) -> DataFrame:
+    """(key, line, n, pivot, pivot_n) of all lines that share a key with another line of about their length.
+    ``pivot`` is the smallest line of the key's bucket.
 
-def _buckets(lines: DataFrame) -> DataFrame:
-    """(key, line, pivot, last) of all lines that share a key with another line. ``pivot`` and ``last``
-    are the smallest and largest line of the key's bucket."""
+    In order of length, a line's closest length is next to it: where that is too far, so are all others.
+    """
     bucket = Window.partitionBy("key")
-    sent = lines.select("line", F.explode("keys").alias("key"))
-    return (sent.withColumns({"pivot": F.min("line").over(bucket), "last": F.max("line").over(bucket)})
-            .where("pivot < last").distinct())
+    by_length = bucket.orderBy("n", "line")
+    sent = lines.select("line", "n", F.explode("keys").alias("key"))
+    company = (sent.withColumns({"before": F.lag("n").over(by_length), "after": F.lead("n").over(by_length)})
+               .where(_close("n", "before", similarity) | _close("n", "after", similarity)).drop("before", "after"))
+    return (company.withColumns({"first": F.min(F.struct("line", "n")).over(bucket), "last": F.max("line").over(bucket)})
+            .where("first.line < last").select("key", "line", "n", F.col("first.line").alias("pivot"), F.col("first.n").alias("pivot_n"))
+            .distinct())
 
 
 def _pairs_to_pivots(buckets: DataFrame, traits: DataFrame, similarity: float) -> DataFrame:
     """(src, dst): each line with the pivots near it, at most one for each of its keys."""
-    pairs = buckets.where("line != pivot").select("line", "pivot").distinct()
+    pairs = buckets.where((F.col("line") != F.col("pivot")) & _close("n", "pivot_n", similarity)).select("line", "pivot").distinct()
     return (pairs.join(traits.alias("a"), F.col("a.line") == pairs["line"])
             .join(traits.alias("b"), F.col("b.line") == pairs["pivot"]).where(_near("a", "b", similarity))
             .select(F.col("a.line").alias("src"), F.col("b.line").alias("dst")))
@@ -108,14 +125,17 @@ def _pairs_to_pivots(buckets: DataFrame, traits: DataFrame, similarity: float) -
 def _pairs_between_groups(buckets: DataFrame, traits: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """(src, dst): all pairs of near lines that ``groups`` (node, component) does not connect yet.
     Pivots have been compared with their whole buckets before."""
-    own = (buckets.where("line != pivot").select("key", "line").join(traits, "line")
+    own = (buckets.where("line != pivot").select("key", "line")
            .join(groups.withColumnRenamed("node", "line"), "line", "left")
            .withColumn("component", F.coalesce("component", "line")))
     mixed = own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = written(own.join(mixed.select("key"), "key", "left_semi"), "open-buckets")
+    open_ = written(own.join(mixed.select("key"), "key", "left_semi").join(traits, "line"), "open-buckets")
     a, b = open_.alias("a"), open_.alias("b")
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-                  & _near("a", "b", similarity)).select(F.col("a.line").alias("src"), F.col("b.line").alias("dst")).distinct()
+    pairs = written(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
+                           & _near("a", "b", similarity)).select(F.col("a.line").alias("src"), F.col("b.line").alias("dst")).distinct(),
+                    "open-pairs")
+    discard(open_)
+    return pairs
 
 
 def similar(a: str, b: str, similarity: float) -> Column:
@@ -137,9 +157,11 @@ def _similar_pairs(pairs: DataFrame, kinds: DataFrame, keyed: DataFrame, similar
     found = _lines(some).alias("t").join(wanted.alias("w"), (F.col("t._text") == F.col("w._text")) & (
         F.col("t._at") == F.col("w._at")) & F.col("t._id").eqNullSafe(F.col("w._id")))
     texts = written(found.groupBy("line").agg(F.min(word_signs("text")).alias("words")), "line-words")
-    return (pairs.join(texts.select(F.col("line").alias("src"), F.col("words").alias("a")), "src")
-            .join(texts.select(F.col("line").alias("dst"), F.col("words").alias("b")), "dst")
-            .repartition("src", "dst").where(similar("a", "b", similarity)).select("src", "dst"))
+    near = written(pairs.join(texts.select(F.col("line").alias("src"), F.col("words").alias("a")), "src")
+                   .join(texts.select(F.col("line").alias("dst"), F.col("words").alias("b")), "dst")
+                   .repartition("src", "dst").where(similar("a", "b", similarity)).select("src", "dst"), "near-lines")
+    discard(pairs, wanted, texts)
+    return near
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -164,7 +186,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
         F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")), "line-kinds")
 
     long = lines.where(F.col("n") >= min_words)
-    buckets = written(_buckets(long), "line-buckets")
+    buckets = written(_buckets(long, similarity), "line-buckets")
     traits = written(long.select("line", "n", *MARKS).distinct(), "line-traits")
     stars = connected_components(_similar_pairs(_pairs_to_pivots(buckets, traits, similarity), kinds, keyed, similarity))
     between = _similar_pairs(_pairs_between_groups(buckets, traits, stars, similarity), kinds, keyed, similarity)
@@ -176,6 +198,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
     repeated = (grouped.where("n > 1 or component is not null").join(stays, "component", "left")
                 .select("line", F.coalesce("group_first", "first").alias("first")))
     repeated = written(repeated, "repeated-lines")
+    discard(kinds, buckets, traits, between)
     gone = (lines.select(*PLACE, "line").join(repeated, "line").where(~F.struct(*PLACE).eqNullSafe(F.col("first")))
             .groupBy("_id", "_text").agg(F.collect_set("_at").alias("_gone"))
             .select(F.col("_id").alias("_gone_id"), F.col("_text").alias("_gone_text"), "_gone"))
@@ -184,5 +207,5 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
                                  lambda x, i: ~F.array_contains("_gone", i)), "")
     cleaned = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text"))
                                 .when(F.col("text").endswith("\n"), rest).otherwise(F.regexp_replace(rest, r"\n\z", "")))
-    return cleaned.where(F.col("_gone").isNull() | F.col("text").rlike(r"[\p{L}\p{N}]")).select(
+    return cleaned.where(F.col("_gone").isNull() | F.col("text").rlike(WORDLIKE)).select(
         *[F.col("text") if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns])

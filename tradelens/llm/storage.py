@@ -14,6 +14,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+_made: dict[str, str] = {}  # the folders of this process's tables, by their unique names
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table in the shared folder, read back.
 
@@ -22,8 +25,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _made[path.rsplit("/", 1)[1]] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``written`` returned, once nothing that is still to run reads them."""
+    for table in tables:
+        for name in {file.rsplit("/", 2)[-2] for file in table.inputFiles()} & set(_made):
+            jvm, session = table.sparkSession._jvm, table.sparkSession._jsparkSession
+            path = jvm.org.apache.hadoop.fs.Path(_made.pop(name))
+            path.getFileSystem(session.sessionState().newHadoopConf()).delete(path, True)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
