@@ -85,15 +85,17 @@ class Voters:
 def fit_voters(counts: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> Voters:
     """Latent semantic vectors: the leading directions of the weighted term shares, by subspace iteration."""
     weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    share = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * weight
-    directions = np.random.default_rng(1).standard_normal((share.shape[1], dimensions + 16))
+    share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    np.sqrt(share, out=share)
+    share *= weight.astype(share.dtype)
+    directions = np.random.default_rng(1).standard_normal((share.shape[1], dimensions + 16)).astype(share.dtype)
     for _ in range(8):
         directions, _ = np.linalg.qr(share.T @ (share @ directions))
     _, _, turned = np.linalg.svd(share @ directions, full_matrices=False)
     directions = directions @ turned[:dimensions].T
-    voters = Voters((weight[:, None] * directions).astype(np.float32), np.zeros((directions.shape[1], 0)), labels, neighbours)
-    voters.vectors = np.ascontiguousarray(voters.place(counts).T.astype(np.float32))
-    return voters
+    vectors = share @ directions  # as Voters.place has them
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return Voters((weight[:, None] * directions).astype(np.float32), np.ascontiguousarray(vectors.T.astype(np.float32)), labels, neighbours)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, dimensions: int = 32, neighbours: int = 15) -> Voters | None:
@@ -108,16 +110,22 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, dimensions: in
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = known_terms()
         for batch in batches:
-            found = [terms.counts(x.as_py()).astype("<f4").tobytes() for x in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["counts", "label"])
+            found = [terms.counts(x.as_py()) for x in batch.column(0)]
+            used = [np.flatnonzero(x) for x in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([i.astype("<u2").tobytes() for i in used], pa.binary()),
+                 pa.array([x[i].astype("<f4").tobytes() for x, i in zip(found, used)], pa.binary()), batch.column(1)],
+                ["terms", "counts", "label"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
         F.min("text").alias("text"), F.min("label").alias("label"))
-    found = texts.select("text", F.col("label").cast("double")).mapInArrow(rows, "counts binary, label double").toArrow()
+    found = texts.select("text", F.col("label").cast("double")).mapInArrow(rows, "terms binary, counts binary, label double").toArrow()
     if not len(found):
         return None
-    counts = np.frombuffer(b"".join(found.column(0).to_pylist()), "<f4").reshape(-1, TERMS)
-    return fit_voters(counts.astype(np.float64), found.column(1).to_numpy(), dimensions, neighbours)
+    counts = np.zeros((len(found), TERMS), np.float32)
+    for row, terms, values in zip(counts, found.column(0), found.column(1)):
+        row[np.frombuffer(terms.as_py(), "<u2")] = np.frombuffer(values.as_py(), "<f4")
+    return fit_voters(counts, found.column(2).to_numpy(), dimensions, neighbours)
 
 
 def score_quality(docs: DataFrame, voters: Voters | None) -> DataFrame:
