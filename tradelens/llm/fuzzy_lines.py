@@ -110,8 +110,7 @@ def _buckets(lines: DataFrame, similarity: float) -> DataFrame:
     company = (sent.withColumns({"before": F.lag("n").over(by_length), "after": F.lead("n").over(by_length)})
                .where(_close("n", "before", similarity) | _close("n", "after", similarity)).drop("before", "after"))
     return (company.withColumns({"first": F.min(F.struct("line", "n")).over(bucket), "last": F.max("line").over(bucket)})
-            .where("first.line < last").select("key", "line", "n", F.col("first.line").alias("pivot"), F.col("first.n").alias("pivot_n"))
-            .distinct())
+            .where("first.line < last").select("key", "line", "n", F.col("first.line").alias("pivot"), F.col("first.n").alias("pivot_n")))
 
 
 def _pairs_to_pivots(buckets: DataFrame, traits: DataFrame, similarity: float) -> DataFrame:
@@ -186,8 +185,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
         F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")), "line-kinds")
 
     long = lines.where(F.col("n") >= min_words)
-    buckets = written(_buckets(long, similarity), "line-buckets")
-    traits = written(long.select("line", "n", *MARKS).distinct(), "line-traits")
+    # Each different line once, so that a very common one doesn't fill the buckets of its keys.
+    different = written(long.select("line", "n", *MARKS, "keys").distinct(), "line-traits")
+    traits = different.drop("keys")
+    buckets = written(_buckets(different, similarity), "line-buckets")
     stars = connected_components(_similar_pairs(_pairs_to_pivots(buckets, traits, similarity), kinds, keyed, similarity))
     between = _similar_pairs(_pairs_between_groups(buckets, traits, stars, similarity), kinds, keyed, similarity)
     groups = connected_components(stars.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(between))
@@ -198,7 +199,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
     repeated = (grouped.where("n > 1 or component is not null").join(stays, "component", "left")
                 .select("line", F.coalesce("group_first", "first").alias("first")))
     repeated = written(repeated, "repeated-lines")
-    discard(kinds, buckets, traits, between)
+    discard(kinds, buckets, different, between)
     gone = (lines.select(*PLACE, "line").join(repeated, "line").where(~F.struct(*PLACE).eqNullSafe(F.col("first")))
             .groupBy("_id", "_text").agg(F.collect_set("_at").alias("_gone"))
             .select(F.col("_id").alias("_gone_id"), F.col("_text").alias("_gone_text"), "_gone"))
