@@ -197,6 +197,22 @@ def test_stored_tables_leave_no_shuffle_files(spark, tmp_path):
     assert files() <= before and table.count() == 7
 
 
+def test_long_near_lines_share_more_keys(spark):
+    # Made up for the test: lines of 50 to 400 words and a copy of each with as many edits as allowed.
+    texts = []
+    for n in (50, 100, 400):
+        words = [f"w{R.randint(0, 500)}" for _ in range(n)]
+        other = list(words)
+        for at in R.sample(range(n), n // 5):
+            other[at] = f"v{at}"
+        texts += [" ".join(words), " ".join(other)]
+    frame = spark.createDataFrame([(i, i, 0, t) for i, t in enumerate(texts)], "_id long, _text long, _at int, text string")
+    got = {r._id: r for r in fuzzy_lines.fingerprints(frame, fuzzy_lines.word_ranks(frame), 0.8, spare=0.04).collect()}
+    for i in range(0, len(texts), 2):
+        a, b = got[i], got[i + 1]
+        assert min(a.shared, b.shared) == a.n // 25 + 1 <= len(set(a["keys"]) & set(b["keys"]))
+
+
 def test_repeated_lines_stay_once(spark, docs, none):
     long = " ".join(f"word{i}" for i in range(300))
     own, other = "this line is only here once", "and so is this one alone"
