@@ -92,3 +92,21 @@ def test_exact_quantiles_skip_all_null_key(spark):
     df = spark.createDataFrame([(1, 1, None), (2, 1, 4.0)], "k long, seq long, v double")
     got = S.exact_quantiles(df, ["k"], "v", [0.5]).collect()
     assert [(r.k, r.q) for r in got] == [(2, 4.0)]
+
+
+def test_moments_from_parts(spark):
+    # Made up for the test: a huge value, which leaves no trace once out of the window, a null and a constant run.
+    values = [float(i * i % 17) for i in range(60)]
+    values[5], values[30], values[44:] = 1e15, None, [0.1] * 16
+    frame = spark.createDataFrame(list(enumerate(values)), "pos long, v double")
+    w = Window.orderBy("pos")
+    total, squares = S.part_moments("v", 3, 12)
+    got = S.with_part_values(frame, w, "v", F.col("v"), 3, 12).select("pos", total.alias("total"), squares.alias("squares")).collect()
+    for r in got:
+        own = values[max(0, r.pos - 11):r.pos + 1]
+        if len(own) < 12 or None in own:
+            assert r.total is None and r.squares is None
+        else:
+            mean = sum(own) / 12
+            assert r.total == pytest.approx(sum(own)) and r.squares == pytest.approx(sum((x - mean) ** 2 for x in own), rel=1e-9, abs=1e-12)
+    assert got[-1].squares == 0

@@ -47,10 +47,12 @@ def rolling_sharpe(spark: SparkSession, base_dir: str) -> DataFrame:
     pace = P.trades_per_year(trades).select("system_id", "trades_per_year")
 
     def build(df: DataFrame, w) -> DataFrame:
+        part = min(T.ROLL_WINDOWS)
+        df = S.with_part_values(df, w, "ret", F.col("PctGain"), part, max(T.ROLL_WINDOWS))
         for n in T.ROLL_WINDOWS:
-            mean, std = (S.full(fn, F.col("PctGain"), w, n) for fn in (F.avg, F.stddev_samp))
-            df = df.withColumn(f"sharpe_{n}", F.when(std == 0, F.lit(0.0)).otherwise(mean / std))
-        return df
+            total, squares = S.part_moments("ret", part, n)
+            df = df.withColumn(f"sharpe_{n}", F.when(squares == 0, F.lit(0.0)).otherwise(total / n / F.sqrt(squares / (n - 1))))
+        return S.drop_window_values(df)
 
     rolled = S.rolling(T.trade_positions(trades.select(*base)), T.KEY, max(T.ROLL_WINDOWS) - 1, build)
     return rolled.join(pace, "system_id").select(
