@@ -10,6 +10,7 @@ from tradelens.jobs import reports as RE
 from tradelens.jobs import trades as TR
 from tradelens.operators import equity as E
 from tradelens.operators import trades as T
+from tradelens.sources import sinks
 
 
 def test_trades_sheet_files_hold_the_sheet(spark, data_dir):
@@ -39,3 +40,11 @@ def test_windows_forget_what_left_them(spark):
     assert [r.ma_25 for r in means] == [100.0]
     gains = T.rolling_gain(T.trade_positions(rows)).where("gain_std is not null").select("gain_std").distinct().collect()
     assert [r.gain_std for r in gains] == [0.0]
+
+
+def test_many_keys_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "TASK_ROWS", 5)
+    sheet = spark.range(200).select((F.col("id") % 40).alias("system_id"), F.col("id").alias("pos"), F.col("id").alias("v"))
+    sinks.write_sheet_csv(sheet, f"{tmp_path}/out", ["system_id"], "pos")
+    files = [f for folder in (tmp_path / "out").glob("system_id=*") for f in folder.glob("part-*.csv")]
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 4
