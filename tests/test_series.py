@@ -2,13 +2,16 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tradelens.operators import equity as E
 from tradelens.operators import series as S
+from tradelens.operators import trades as T
 
 
 def _frame(spark, n_keys=3, n_rows=157, seed=7):
@@ -110,3 +113,18 @@ def test_moments_from_parts(spark):
             mean = sum(own) / 12
             assert r.total == pytest.approx(sum(own)) and r.squares == pytest.approx(sum((x - mean) ** 2 for x in own), rel=1e-9, abs=1e-12)
     assert got[-1].squares == 0
+
+
+@pytest.mark.parametrize("sheet", ["trades"])
+def test_rolling_values_add_up_few_rows_per_row(spark, sheet):
+    if sheet == "trades":
+        got = T.trades_sheet(spark.createDataFrame([(1, 1, 7, 0.1)], "system_id long, seq long, Trade long, PctGain double").withColumn("pos", F.col("seq")))
+    else:
+        curve = spark.sql("SELECT 1L system_id, 1L seq, timestamp_ntz'2020-01-01' Date, 5D equity")
+        got = E.equity_sheet(E.equity_positions(curve))
+    with_all_fields = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.set("spark.sql.debug.maxToStringFields", with_all_fields)
+    lengths = [int(n) + 1 for n in re.findall(r"RowFrame, -(\d+), currentrow", plan)]
+    assert lengths and max(lengths) <= 25  # windows of up to 252 rows are put together from parts
