@@ -115,7 +115,7 @@ def test_moments_from_parts(spark):
     assert got[-1].squares == 0
 
 
-@pytest.mark.parametrize("sheet", ["trades"])
+@pytest.mark.parametrize("sheet", ["trades", "equity"])
 def test_rolling_values_add_up_few_rows_per_row(spark, sheet):
     if sheet == "trades":
         got = T.trades_sheet(spark.createDataFrame([(1, 1, 7, 0.1)], "system_id long, seq long, Trade long, PctGain double").withColumn("pos", F.col("seq")))
