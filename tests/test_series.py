@@ -128,3 +128,14 @@ def test_rolling_values_add_up_few_rows_per_row(spark, sheet):
     spark.conf.set("spark.sql.debug.maxToStringFields", with_all_fields)
     lengths = [int(n) + 1 for n in re.findall(r"RowFrame, -(\d+), currentrow", plan)]
     assert lengths and max(lengths) <= 25  # windows of up to 252 rows are put together from parts
+
+
+def test_stored_steps_are_compressed_tables(spark):
+    stored = S.reuse(spark.range(10).withColumn("v", F.lit(1.0)))
+    assert stored.inputFiles() and stored.count() == 10
+
+
+def test_joins_with_a_row_per_key_leave_long_series_in_place(spark):
+    frame = _frame(spark)
+    plan = frame.join(S.per_key(frame.groupBy("k").agg(F.max("v").alias("m"))), "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -151,6 +151,7 @@ def profit_path_drawdown(series: DataFrame, keys: Sequence[str] = KEY, *,
 
     The starting capital is not a peak. Keys without any Profit give null.
     """
+    series = series.select(*keys, "Profit", *[c for c in (S.POS, S.SINGLE) if c in series.columns])
     x = S.running(series, keys, {"_cum": ("sum", F.col("Profit"))}, block_rows=block_rows)
     x = x.withColumn("_e", F.when(F.col("Profit").isNotNull(), STARTING_EQUITY + F.col("_cum")))
     x = S.running(x, keys, {"_peak": ("max", F.col("_e"))}, block_rows=block_rows)
