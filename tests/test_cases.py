@@ -250,3 +250,13 @@ def test_approximate_ladder_is_exact_on_short_curves(spark):
     for p in E.DD_LADDER:
         assert abs(got[1, p] + 0.45 * p) < 1e-12 and got[4, p] == -0.5
         assert np.quantile(long, p - 0.01) <= -got[2, p] <= np.quantile(long, min(p + 0.01, 1))
+
+
+def test_asof_join_orders_days_only(spark, monkeypatch):
+    monkeypatch.setattr(PD.S, "number_rows", None)  # trades and equity rows are not put in one order
+    curve = spark.sql("""SELECT 1L system_id, seq, CAST(t AS timestamp_ntz) Date, in_dd FROM VALUES (1L, '2020-01-02 10:00', true),
+        (2L, '2020-01-02 16:00', false), (4L, '2020-01-03 09:00', true), (3L, '2020-01-03 09:00', false) AS x(seq, t, in_dd)""")
+    closed = spark.sql("""SELECT 1L system_id, seq, CAST(t AS timestamp_ntz) DateOut FROM VALUES (1L, '2020-01-02 09:59'),
+        (2L, '2020-01-02 10:00'), (3L, '2020-01-03 08:00'), (4L, '2020-01-03 09:00'), (5L, '2021-05-01 00:00'), (6L, null) AS x(seq, t)""")
+    got = {r.seq: (r.matched_date and r.matched_date.strftime("%d %H"), r.in_drawdown) for r in PD.trade_drawdown_asof(closed, curve).collect()}
+    assert got == {1: (None, False), 2: ("02 10", True), 3: ("02 16", False), 4: ("03 09", True), 5: ("03 09", True), 6: (None, False)}

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.operators import performance as P
@@ -38,32 +38,24 @@ def equity_state(dd: DataFrame) -> DataFrame:
     return dd.withColumn("in_dd", F.coalesce(F.col("equity") < F.col("highest_high"), F.lit(False)))
 
 
-def trade_drawdown_asof(trades: DataFrame, equity: DataFrame, keys: Sequence[str] = KEY, *,
-                        block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def trade_drawdown_asof(trades: DataFrame, equity: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Backward as-of join: each trade takes the state of the last equity row of
     its key with Date <= DateOut (highest seq on equal dates).
 
-    ``equity`` carries ``Date``, ``seq`` and ``in_dd``. Both sides are merged into
-    one stream per key ordered by (time, equity before trade, seq); a running
-    maximum of the latest equity row's (position, state) gives the match. No
-    match, or a null DateOut, gives false.
+    ``equity`` carries ``Date``, ``seq`` and ``in_dd``. Each calendar day with equity rows or
+    trades knows its own equity rows and the last one before it, so trades meet them by an
+    equality join on the day, and only days are put in order. No match, or a null DateOut, gives false.
     """
-    eq = equity.where(F.col("Date").isNotNull()).select(
-        *keys, F.col("Date").alias("_t"), F.lit(0).alias("_side"), F.col("seq").alias("_seq"),
-        F.col("in_dd").alias("_state"), F.col("Date").alias("_date"))
-    tr = trades.where(F.col("DateOut").isNotNull()).select(
-        *keys, F.col("DateOut").alias("_t"), F.lit(1).alias("_side"), F.col("seq").alias("_seq"),
-        F.lit(None).cast("boolean").alias("_state"), F.lit(None).cast("timestamp_ntz").alias("_date"))
-    merged = S.number_rows(eq.unionByName(tr), keys,
-                           [F.col("_t").asc(), F.col("_side").asc(), F.col("_seq").asc()])
-    tagged = merged.withColumn("_eq", F.when(F.col("_side") == 0, F.struct(
-        F.col(S.POS).alias("p"), F.col("_state").alias("s"), F.col("_date").alias("d"))))
-    matched = S.running(tagged, keys, {"_last": ("max", F.col("_eq"))}, block_rows=block_rows)
-    hits = matched.where(F.col("_side") == 1).select(
-        *keys, F.col("_seq").alias("seq"), F.col("_last.d").alias("matched_date"),
-        F.coalesce(F.col("_last.s"), F.lit(False)).alias("in_drawdown"))
-    return (trades.join(hits, [*keys, "seq"], "left")
-            .withColumn("in_drawdown", F.coalesce(F.col("in_drawdown"), F.lit(False))))
+    own = equity.where(F.col("Date").isNotNull()).groupBy(*keys, F.to_date("Date").alias("_day")).agg(
+        F.array_sort(F.collect_list(F.struct("Date", "seq", "in_dd"))).alias("_rows"))
+    closed = trades.withColumn("_day", F.to_date("DateOut"))
+    days = own.join(closed.where(F.col("_day").isNotNull()).select(*keys, "_day").distinct(), [*keys, "_day"], "full")
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.last(F.try_element_at("_rows", F.lit(-1)), ignorenulls=True).over(earlier))
+    same_day = F.try_element_at(F.filter("_rows", lambda row: row["Date"] <= F.col("DateOut")), F.lit(-1))
+    return (closed.join(days, [*keys, "_day"], "left").withColumn("_match", F.coalesce(same_day, F.col("_before")))
+            .withColumns({"matched_date": F.col("_match.Date"), "in_drawdown": F.coalesce(F.col("_match.in_dd"), F.lit(False))})
+            .drop("_day", "_rows", "_before", "_match"))
 
 
 # --- regimes -------------------------------------------------------------------------
@@ -147,7 +139,7 @@ def annual_returns_equity(equity: DataFrame, trades: DataFrame, keys: Sequence[s
 
 def annual_returns_trades(trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Per key and exit year, from trades alone: summed (not compounded) returns."""
-    pres = T.column_presence(trades, keys)
+    pres = S.per_key(T.column_presence(trades, keys))
     x = trades.where(F.col("DateOut").isNotNull()).join(pres, list(keys))
     port = F.when(F.col("has_fraction"), _r() * F.col("Fraction")).otherwise(_r())
     agg = x.groupBy(*keys, F.year("DateOut").alias("year"), "has_profit").agg(
@@ -161,7 +153,7 @@ def annual_returns_trades(trades: DataFrame, keys: Sequence[str] = KEY) -> DataF
 def yearly_rows(equity: DataFrame, trades: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Equity-based years for keys with equity rows, trade-based years for the rest."""
     from_eq = annual_returns_equity(equity, trades, keys)
-    eq_keys = equity.select(*keys).distinct()
+    eq_keys = S.per_key(equity.select(*keys).distinct())
     from_tr = annual_returns_trades(trades.join(eq_keys, list(keys), "left_anti"), keys)
     return from_eq.unionByName(from_tr)
 
@@ -198,10 +190,10 @@ def dip_flags(trades: DataFrame, equity_dd: DataFrame, keys: Sequence[str] = KEY
               block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Each trade with ``in_drawdown``: by the equity curve (as-of) when the key has
     one, else by the equity rebuilt from its trades."""
-    eq_keys = equity_dd.select(*keys).distinct()
+    eq_keys = S.per_key(equity_dd.select(*keys).distinct())
     with_eq = trades.join(eq_keys, list(keys), "left_semi")
     without = trades.join(eq_keys, list(keys), "left_anti")
-    asof = trade_drawdown_asof(with_eq, equity_state(equity_dd), keys, block_rows=block_rows)
+    asof = trade_drawdown_asof(with_eq, equity_state(equity_dd), keys)
     rebuilt = T.equity_from_trades(T.ensure_positions(without, keys, block_rows=block_rows), keys,
                                    block_rows=block_rows).withColumnRenamed("in_dd", "in_drawdown")
     cols = [c for c in trades.columns if c not in (S.POS, S.SINGLE)] + ["in_drawdown"]
